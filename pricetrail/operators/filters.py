@@ -75,3 +75,28 @@ def excluding(
     """
     house, paid = exclusion_flags(tables, payment)
     return sales.where(~house & ~paid)
+
+
+# Reference SQL (DuckDB) over a view ``till_ledger``.
+_COLUMNS = "line_id, receipt_no, sold_at, business_date, item, price, table_no, payment, exported_at"
+
+FILTER_DAY_SQL = f"SELECT {_COLUMNS} FROM till_ledger WHERE business_date = DATE '2023-05-06'"
+
+FILTER_EXCLUSIONS_SQL = f"""
+SELECT {_COLUMNS} FROM till_ledger
+WHERE (table_no IS NULL OR table_no NOT IN (100, 200)) AND (payment IS NULL OR payment <> 'Credit')
+"""
+
+FILTER_PRICE_BELOW_SQL = f"""
+SELECT {_COLUMNS} FROM till_ledger
+WHERE item = 'House Lager Btl 33cl' AND price < 80 AND NOT isnan(price)
+"""
+
+FILTER_ITEM_DAY_SQL = f"""
+WITH top AS (
+  SELECT item FROM till_ledger WHERE item IS NOT NULL AND business_date = DATE '2023-05-06'
+  GROUP BY item ORDER BY count(*) DESC, item LIMIT 18
+)
+SELECT {_COLUMNS} FROM till_ledger
+WHERE business_date = DATE '2023-05-06' AND item IN (SELECT item FROM top)
+"""
