@@ -42,3 +42,15 @@ def epoch_day(col: str | Column = "sold_at") -> Column:
     """Days since 1970-01-01 of a ``timestamp_ntz`` or ``date``; zone-free."""
     c = F.col(col) if isinstance(col, str) else col
     return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
+
+
+def epoch_seconds(col: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz``, computed from its
+    calendar fields so no session time zone (or daylight saving) applies."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (
+        epoch_day(c).cast("long") * 86400
+        + F.hour(c) * 3600
+        + F.minute(c) * 60
+        + F.floor(F.second(c)).cast("long")
+    )
