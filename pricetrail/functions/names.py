@@ -52,3 +52,16 @@ def spelling_key(item: str | Column = "item") -> Column:
     """Spelling key of a name (Arrow-batched; apply it to distinct names)."""
     c = F.col(item) if isinstance(item, str) else item
     return _spelling_key(c)
+
+
+# File systems refuse names over 255 bytes; longer file names are shortened to
+# a prefix and a hash of the whole name, which keeps them distinct.
+MAX_NAME_BYTES = 200
+
+
+def bounded_file_name(name: str | Column) -> Column:
+    """``name`` itself when it fits a directory name, else its first 40
+    characters, ``~`` and 16 hex digits of its SHA-256, keeping the suffix."""
+    c = F.col(name) if isinstance(name, str) else name
+    short = F.concat(F.substring(c, 1, 40), F.lit("~"), F.substring(F.sha2(c, 256), 1, 16), F.lit(".csv"))
+    return F.when(F.octet_length(c) <= MAX_NAME_BYTES, c).otherwise(short)
