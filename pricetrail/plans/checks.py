@@ -85,3 +85,18 @@ def unparsable_sale_times(spark: SparkSession, folder: str, strict: bool = False
     if strict and not bad.isEmpty():
         raise ValueError("export lines hold unparsable sale times")
     return bad
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw export lines that cannot be loaded, with the reason."""
+    return X.rejected_lines(read_export_lines(spark, folder))
+
+
+def ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ledger rows from the raw exports (no files written)."""
+    return X.ledger_rows(read_export_lines(spark, folder))
+
+
+def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with one row per line_id (no files written)."""
+    return Q.dedup_lines(read_ledger(spark, folder))

@@ -28,6 +28,12 @@ from pricetrail.settings import (
 from pricetrail.sources import read_ledger
 from pricetrail.sources.files import write_csv
 
+def default_out(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a report job, under the shared
+    checkpoint root."""
+    return scratch_path(spark, name)
+
+
 REPORT_COLUMNS = ["Item", "Price", "cost", "ValidFrom", "ValidTo", "Type"]
 
 
@@ -74,13 +80,15 @@ def write_history_reports(history: DataFrame, items: DataFrame, out_dir: str, to
 
 
 def price_history_reports(
-    spark: SparkSession, ledger_folder: str, out_dir: str, token: str = DEFAULT_TOKEN
+    spark: SparkSession, folder: str, out_dir: str | None = None, token: str = DEFAULT_TOKEN
 ) -> DataFrame:
-    """Build the token's price histories from the ledger in ``ledger_folder``
-    and write the report files under ``out_dir`` (replacing earlier ones).
-    No table or payment exclusions apply.  Returns the history."""
+    """Build the token's price histories from the ledger in ``folder`` and
+    write the report files under ``out_dir`` (replacing earlier ones; a fresh
+    folder under the checkpoint root by default).  No table or payment
+    exclusions apply.  Returns the history."""
     checkpoint_root(spark)
-    ledger = read_ledger(spark, ledger_folder)
+    out_dir = out_dir or default_out(spark, "price_history")
+    ledger = read_ledger(spark, folder)
     history = H.price_history(ledger, token).checkpoint()
     items = E.matching_items(ledger, token)
     write_history_reports(history, items, out_dir, token)
@@ -110,8 +118,8 @@ def write_change_logs(changes: DataFrame, out_dir: str) -> None:
 
 def change_log_reports(
     spark: SparkSession,
-    ledger_folder: str,
-    out_dir: str,
+    folder: str,
+    out_dir: str | None = None,
     token: str = DEFAULT_TOKEN,
     tables: Sequence[int] = HOUSE_TABLES,
     payment: str = EXCLUDED_PAYMENT,
@@ -119,15 +127,16 @@ def change_log_reports(
     """Change logs of every token item after the exclusions, written one CSV
     per item under ``out_dir/change_logs``.  Returns the change rows."""
     checkpoint_root(spark)
-    changes = H.change_log(read_ledger(spark, ledger_folder), token, tables, payment).checkpoint()
+    out_dir = out_dir or default_out(spark, "change_logs")
+    changes = H.change_log(read_ledger(spark, folder), token, tables, payment).checkpoint()
     write_change_logs(changes, f"{out_dir}/change_logs")
     return changes
 
 
 def item_price_report(
     spark: SparkSession,
-    ledger_folder: str,
-    out_dir: str,
+    folder: str,
+    out_dir: str | None = None,
     token: str = DEFAULT_TOKEN,
     tables: Sequence[int] = HOUSE_TABLES,
     payment: str = EXCLUDED_PAYMENT,
@@ -136,30 +145,35 @@ def item_price_report(
     items' change logs are written under ``out_dir/change_logs``, apart from
     any history files.  Returns the series."""
     checkpoint_root(spark)
-    ledger = read_ledger(spark, ledger_folder)
+    out_dir = out_dir or default_out(spark, "item_price_report")
+    ledger = read_ledger(spark, folder)
     changes = H.change_log(ledger, token, tables, payment).checkpoint()
     write_change_logs(changes, f"{out_dir}/change_logs")
     return D.item_price_report(ledger, token, tables, payment)
 
 
 def matching_items_report(
-    spark: SparkSession, ledger_folder: str, out_dir: str, token: str = DEFAULT_TOKEN
+    spark: SparkSession, folder: str, out_dir: str | None = None, token: str = DEFAULT_TOKEN
 ) -> DataFrame:
     """The token's item list, written as ``<token>_Items.csv`` (header
     ``Item``, position order).  Returns the list."""
     checkpoint_root(spark)
-    items = E.matching_items(read_ledger(spark, ledger_folder), token)
+    out_dir = out_dir or default_out(spark, "matching_items")
+    items = E.matching_items(read_ledger(spark, folder), token)
     write_csv(items.orderBy("position").select(F.col("item").alias("Item")), f"{out_dir}/{token}_Items.csv")
     return items
 
 
-def every_item_history_table(spark: SparkSession, ledger_folder: str, out_dir: str) -> DataFrame:
+def every_item_history_table(
+    spark: SparkSession, folder: str, out_dir: str | None = None
+) -> DataFrame:
     """Price history of every item, written as one Parquet table partitioned
     by safe file name under ``out_dir/price_history`` (``file_part``; names
     too long for a directory are shortened, the full name stays in
     ``file_name``).  Returns the history."""
     checkpoint_root(spark)
-    history = H.price_history(read_ledger(spark, ledger_folder), "").checkpoint()
+    out_dir = out_dir or default_out(spark, "price_history_every_item")
+    history = H.price_history(read_ledger(spark, folder), "").checkpoint()
     (
         history.withColumn("file_name", safe_file_name("item"))
         .withColumn("file_part", bounded_file_name("file_name"))
@@ -173,11 +187,12 @@ def every_item_history_table(spark: SparkSession, ledger_folder: str, out_dir: s
     return history
 
 
-def dedup_ledger_table(spark: SparkSession, ledger_folder: str, out_dir: str) -> DataFrame:
+def dedup_ledger_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The ledger without repeated lines, written as a Parquet table
     partitioned by business date under ``out_dir/ledger_dedup``.  Returns it."""
     checkpoint_root(spark)
-    unique = dedup_lines(read_ledger(spark, ledger_folder)).checkpoint()
+    out_dir = out_dir or default_out(spark, "ledger_dedup")
+    unique = dedup_lines(read_ledger(spark, folder)).checkpoint()
     (
         unique.repartitionByRange("business_date", "line_id")
         .write.mode("overwrite")
@@ -187,16 +202,18 @@ def dedup_ledger_table(spark: SparkSession, ledger_folder: str, out_dir: str) ->
     return unique
 
 
-def default_out(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for one run of a report job."""
-    return scratch_path(spark, name)
 
 
 def ingest_exports(
-    spark: SparkSession, lines_path: str, out_dir: str, strict_times: bool = False
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    strict_times: bool = False,
+    lines_path: str | None = None,
 ) -> DataFrame:
-    """Load raw export lines (a Parquet table of export_file, line_no, line)
-    into the typed ledger table ``out_dir/typed_ledger`` and the quarantine
+    """Load raw export lines (the Parquet table ``lines_path`` of
+    export_file, line_no and line; by default ``till_export_lines`` in
+    ``folder``) into the typed ledger table ``out_dir/typed_ledger`` and the quarantine
     table ``out_dir/quarantine``, both partitioned by export file.
 
     A missing input path raises.  Only the partitions of the files being read
@@ -207,7 +224,8 @@ def ingest_exports(
     from pricetrail.sources import exports as X
 
     checkpoint_root(spark)
-    lines = spark.read.parquet(lines_path)
+    out_dir = out_dir or default_out(spark, "ledger_ingest")
+    lines = spark.read.parquet(lines_path or f"{folder.rstrip('/')}/till_export_lines.parquet")
     if strict_times and not X.unparsable_times(lines).isEmpty():
         raise ValueError("export lines hold unparsable sale times")
     typed = X.typed_lines(lines).checkpoint()
@@ -230,14 +248,15 @@ def ingest_exports(
 
 def upsert_history_table(
     spark: SparkSession,
-    history_path: str,
-    ledger_folder: str,
-    out_path: str,
+    folder: str,
+    out_path: str | None = None,
     token: str = DEFAULT_TOKEN,
     cutoff=None,
+    history_path: str | None = None,
 ) -> DataFrame:
-    """Merge ledger sales after ``cutoff`` into the stored history read from
-    ``history_path`` and write the result as the next version of the
+    """Merge ledger sales (``till_ledger`` in ``folder``) after ``cutoff``
+    into the stored history read from ``history_path`` (by default
+    ``stored_price_history`` in ``folder``) and write the result as the next version of the
     versioned table at ``out_path``.  Returns the merged rows.
 
     The result depends only on the inputs, so a rerun writes the same table;
@@ -248,9 +267,12 @@ def upsert_history_table(
     from pricetrail.sources.files import read_latest_version, write_new_version
 
     checkpoint_root(spark)
-    stored = spark.read.parquet(history_path)
+    out_path = out_path or default_out(spark, "price_history_upsert")
+    stored = spark.read.parquet(
+        history_path or f"{folder.rstrip('/')}/stored_price_history.parquet"
+    )
     merged = upsert_history(
-        stored, read_ledger(spark, ledger_folder), token, cutoff or DEFAULT_CUTOFF
+        stored, read_ledger(spark, folder), token, cutoff or DEFAULT_CUTOFF
     ).checkpoint()
     write_new_version(merged, out_path)
     return read_latest_version(spark, out_path)

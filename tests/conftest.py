@@ -16,13 +16,15 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("pricetrail-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pricetrail-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="pricetrail-ckpt-")
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
