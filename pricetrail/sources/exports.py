@@ -61,6 +61,36 @@ def split_fields(line: Column) -> Column:
     )
 
 
+# A double-quoted field, with "" standing for a quote inside it.
+_QUOTED = r'"(?:[^"]|"")*"'
+# Spark's CSV parser (the one behind spark.read.csv) with the quoting of the
+# exports: quotes are doubled, nothing is trimmed, and no cell is null yet.
+_CSV = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "mode": "PERMISSIVE",
+}
+
+
+def field_count(line: Column) -> Column:
+    """Number of comma-separated fields of a line (commas inside quotes do
+    not separate); linear in the line's length."""
+    bare = F.regexp_replace(line, _QUOTED, "")
+    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+
+
+def csv_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line as an array of strings, parsed by
+    Spark's CSV reader."""
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, _CSV)
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+
+
 def null_cell(cell: Column) -> Column:
     """The cell, or null when it is one of the missing-value tokens."""
     return F.when(cell.isNull() | cell.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(
@@ -99,19 +129,35 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     Columns: export_file, line_no, line (carriage return removed), n_fields,
     n_header (null when the file has no header line), missing (a required
     column is absent), and the raw cells ``c_<name>`` of the six columns.
+
+    Headers are split with a quote-aware regular expression (there is one per
+    file); data lines go through Spark's CSV parser, as wide as the widest
+    header, which reads every field a line with the right count can have.
     """
     clean = lines.select("export_file", "line_no", strip_line("line").alias("line"))
     headers = clean.where(F.col("line_no") == 1).select(
         "export_file",
-        split_fields(F.regexp_replace("line", "^﻿", "")).alias("header"),
+        split_fields(F.regexp_replace("line", "^\\x{FEFF}", "")).alias("header"),
     )
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     data = clean.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    bound = data.join(headers, "export_file", "left").select(
-        "export_file",
-        "line_no",
-        "line",
-        split_fields(F.col("line")).alias("fields"),
-        "header",
+    joined = data.join(headers, "export_file", "left")
+    # The parse runs inside a generator: filters on what is derived from it
+    # (such as the reject reason) stay above it instead of being pushed below
+    # and repeating the parse once per referenced cell.
+    bound = joined.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    "export_file",
+                    "line_no",
+                    "line",
+                    csv_fields(F.col("line"), width).alias("fields"),
+                    field_count(F.col("line")).alias("n_fields"),
+                    "header",
+                )
+            )
+        )
     )
     pos = {c: F.array_position(F.col("header"), F.lit(c)) for c in REQUIRED}
     missing = F.lit(False)
@@ -125,7 +171,7 @@ def bind_lines(lines: DataFrame) -> DataFrame:
         "export_file",
         "line_no",
         "line",
-        F.size("fields").alias("n_fields"),
+        "n_fields",
         F.size("header").alias("n_header"),
         missing.alias("missing"),
         *[v.alias(k) for k, v in cells.items()],
@@ -153,7 +199,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         .when(price.isNotNull() & F.col("price").isNull(), F.lit("bad_price"))
         .when(table.isNotNull() & F.col("table_no").isNull(), F.lit("bad_table"))
     )
-    return typed.select("*", reason.alias("reason"))
+    with_reason = typed.select("*", reason.alias("reason"))
+    # A second generator keeps filters on the reason from repeating the parse.
+    return with_reason.select(F.inline(F.array(F.struct(*with_reason.columns))))
 
 
 def ledger_rows(lines: DataFrame) -> DataFrame:
