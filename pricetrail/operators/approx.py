@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from pricetrail.functions.prices import is_price
 
 
-def distinct_items_per_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct item names per business date."""
-    return (
-        sales.where(F.col("business_date").isNotNull())
-        .groupBy("business_date")
-        .agg(F.approx_count_distinct("item", rsd).cast("double").alias("items_estimate"))
+def distinct_items_per_day(sales: DataFrame, rsd: float = 0.01, exact: bool = True) -> DataFrame:
+    """Distinct item names per business date.
+
+    By default the count is exact: the (day, item) pairs are combined map-side
+    and then counted per day, which costs about what a sketch costs because a
+    day holds few distinct names.  A HyperLogLog++ sketch (``exact=False``)
+    can be off by one on a day with a dozen names, which is more than 5%, as
+    soon as two names share a register on one of many days.
+    """
+    days = sales.where(F.col("business_date").isNotNull())
+    if not exact:
+        return days.groupBy("business_date").agg(
+            F.approx_count_distinct("item", rsd).cast("double").alias("items_estimate")
+        )
+    pairs = days.groupBy("business_date", "item").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("business_date").agg(
+        F.count("item").cast("double").alias("items_estimate")
     )
 
 
