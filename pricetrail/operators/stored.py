@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import clean_price, price_differs, sale_date
-from pricetrail.operators.changes import collapse_copies, sale_order
+from pricetrail.operators.changes import change_events
 from pricetrail.operators.filters import containing
 from pricetrail.operators.history import history_from_changes, price_history, start_date
-from pricetrail.operators.scan import ordered_scan, time_buckets
+from pricetrail.operators.scan import ordered_scan
 from pricetrail.settings import OPEN_END
 
 
@@ -199,42 +199,8 @@ def upsert_history(
     )
     stored_items = history.select("item").distinct().select("item", F.lit(True).alias("_stored"))
 
-    rows = collapse_copies(new_sales).withColumns(time_buckets(granularity))
-    scanned = ordered_scan(rows, ["item"], sale_order(), carry=["price"], weight="copies")
-    flagged = scanned.join(open_price, "item", "left").select(
-        "item",
-        "sold_at",
-        "line_id",
-        "price",
-        "copies",
-        "_bk",
-        "_bv",
-        F.when(F.col("_has_prev"), price_differs(F.col("price"), F.col("_prev_price")))
-        .otherwise(price_differs(F.col("price"), F.col("_open_price")))
-        .alias("changed"),
-    )
-    n_changes = F.when(F.col("changed"), 1).otherwise(0) + F.when(
-        F.col("price").isNull(), F.col("copies") - 1
-    ).otherwise(0)
-    events = flagged.where(n_changes > 0).select(
-        "item",
-        "sold_at",
-        "line_id",
-        "price",
-        "_bk",
-        "_bv",
-        F.explode(F.sequence(F.lit(1).cast("long"), n_changes.cast("long"))).alias("_copy"),
-    )
-    chained = ordered_scan(
-        events, ["item"], sale_order(F.col("_copy").asc()), carry=["sold_at"]
-    ).select(
-        "item",
-        "line_id",
-        "sold_at",
-        "price",
-        F.col("_pos").cast("int").alias("version"),
-        F.col("_next_sold_at").alias("next_sold_at"),
-        F.col("_has_next").alias("has_next"),
+    chained = change_events(
+        new_sales, ("item",), granularity, initial_price=open_price.withColumnRenamed("_open_price", "initial_price")
     )
     ledger_start = start_date(ledger)
     added = (
