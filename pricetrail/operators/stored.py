@@ -367,3 +367,69 @@ SELECT v.item, v.price, CAST(0 AS INTEGER),
        'Btl'
 FROM v LEFT JOIN si ON v.item = si.item
 """
+
+
+def open_price_staleness(history: DataFrame, ledger: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
+    """Per item with an open stored run: when the ledger last charged that
+    open price, when it last sold the item at all, and the days between.
+
+    A list price the tills stopped charging long ago points to a history that
+    missed a change.  The ledger is reduced map-side to one row per (item,
+    price) before it meets the open prices, so the join is between two
+    catalogue-sized tables.
+    """
+    current = (
+        history.where((F.col("valid_to") == F.lit(open_end)) & F.col("price").isNotNull())
+        .groupBy("item")
+        .agg(
+            F.max_by(
+                F.struct(F.col("price").alias("open_price"), F.col("valid_from").alias("open_from")),
+                F.struct(
+                    F.col("valid_from").isNotNull(),
+                    F.col("valid_from"),
+                    F.coalesce(-F.col("price"), F.lit(0.0)),
+                ),
+            ).alias("o")
+        )
+        .select("item", "o.open_price", "o.open_from")
+    )
+    sold = (
+        ledger.where(F.col("item").isNotNull() & F.col("sold_at").isNotNull())
+        .select("item", clean_price("price").alias("price"), "sold_at")
+        .groupBy("item", "price")
+        .agg(F.max("sold_at").alias("last_at"))
+    )
+    last_any = sold.groupBy("item").agg(F.max("last_at").alias("last_sold_at"))
+    at_open = sold.join(
+        current.select("item", F.col("open_price").alias("price")), ["item", "price"]
+    ).select("item", F.col("last_at").alias("last_sold_at_open_price"))
+    return (
+        current.join(at_open, "item", "left")
+        .join(last_any, "item", "left")
+        .select(
+            "item",
+            "open_price",
+            "open_from",
+            "last_sold_at_open_price",
+            "last_sold_at",
+            F.datediff(F.to_date("last_sold_at"), F.to_date("last_sold_at_open_price")).alias(
+                "days_since_open_price"
+            ),
+        )
+    )
+
+
+OPEN_PRICE_STALENESS_SQL = """
+WITH o AS (
+  SELECT item, price AS open_price, valid_from AS open_from FROM (
+    SELECT *, row_number() OVER (PARTITION BY item ORDER BY valid_from DESC NULLS LAST, price ASC) AS k
+    FROM stored_price_history WHERE valid_to = DATE '2099-12-31' AND price IS NOT NULL
+  ) WHERE k = 1
+), s AS (
+  SELECT item, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, max(sold_at) AS last_at
+  FROM till_ledger WHERE item IS NOT NULL AND sold_at IS NOT NULL GROUP BY ALL
+), a AS (SELECT item, max(last_at) AS last_sold_at FROM s GROUP BY item)
+SELECT o.item, o.open_price, o.open_from, s.last_at AS last_sold_at_open_price, a.last_sold_at,
+       CAST(CAST(a.last_sold_at AS DATE) - CAST(s.last_at AS DATE) AS INTEGER) AS days_since_open_price
+FROM o LEFT JOIN s ON s.item = o.item AND s.price = o.open_price LEFT JOIN a ON a.item = o.item
+"""

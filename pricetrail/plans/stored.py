@@ -45,3 +45,8 @@ def history_drift(
 def stored_history_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Per-item validation of the stored history."""
     return S.history_checks(read_stored_history(spark, folder))
+
+
+def open_price_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each item's open stored price was last charged in the ledger."""
+    return S.open_price_staleness(read_stored_history(spark, folder), read_ledger(spark, folder))

@@ -42,6 +42,7 @@ CASES = {
     "off_list_sales": (stored_jobs.off_list_sales, stored.OFF_LIST_SALES_SQL),
     "history_drift": (stored_jobs.history_drift, stored.HISTORY_DRIFT_SQL),
     "stored_history_checks": (stored_jobs.stored_history_checks, stored.STORED_HISTORY_CHECKS_SQL),
+    "open_price_staleness": (stored_jobs.open_price_staleness, stored.OPEN_PRICE_STALENESS_SQL),
     "ledger_profile": (checks.ledger_profile, quality.LEDGER_PROFILE_SQL),
     "ledger_dedup": (checks.ledger_dedup, quality.LEDGER_DEDUP_SQL),
     "business_date_mismatch": (checks.business_date_mismatch, quality.BUSINESS_DATE_MISMATCH_SQL),
