@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import clean_price, price_differs
-from pricetrail.operators.scan import ordered_scan, time_buckets
+from pricetrail.operators.scan import (
+    HOT_BUCKET_ROWS,
+    SPLIT_BUCKET_COLUMNS,
+    ordered_scan,
+    split_hot_buckets,
+    time_buckets,
+)
 
 
 def sale_order(*extra: Column) -> list[Column]:
@@ -60,7 +66,10 @@ def collapse_copies(sales: DataFrame, keys: Sequence[str] = ("item",)) -> DataFr
 
 
 def flag_changes(
-    sales: DataFrame, keys: Sequence[str] = ("item",), granularity: str = "hour"
+    sales: DataFrame,
+    keys: Sequence[str] = ("item",),
+    granularity: str = "hour",
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Collapsed sales with their place in the order and a change flag.
 
@@ -69,8 +78,12 @@ def flag_changes(
     ``changed`` (whether the first copy is a change) and the bucket columns.
     Later copies of a row are changes exactly when the price is missing.
     """
-    rows = collapse_copies(sales, keys).withColumns(time_buckets(granularity))
-    scanned = ordered_scan(rows, keys, sale_order(), carry=["price"], weight="copies")
+    rows = split_hot_buckets(
+        collapse_copies(sales, keys).withColumns(time_buckets(granularity)), keys, hot_rows
+    )
+    scanned = ordered_scan(
+        rows, keys, sale_order(), carry=["price"], buckets=SPLIT_BUCKET_COLUMNS, weight="copies"
+    )
     return scanned.select(
         *keys,
         "sold_at",
@@ -79,8 +92,7 @@ def flag_changes(
         "copies",
         F.col("_pos").alias("position"),
         price_differs(F.col("price"), F.col("_prev_price")).alias("changed"),
-        "_bk",
-        "_bv",
+        *SPLIT_BUCKET_COLUMNS,
     )
 
 
@@ -89,6 +101,7 @@ def change_events(
     keys: Sequence[str] = ("item",),
     granularity: str = "hour",
     initial_price: DataFrame | None = None,
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """One row per change with its place among the key's changes.
 
@@ -106,8 +119,10 @@ def change_events(
     whether each bucket's first row is a change, counts the changes before
     each bucket and finds the next bucket's first change.
     """
-    rows = collapse_copies(sales, keys).withColumns(time_buckets(granularity))
-    part = [*keys, "_bk", "_bv"]
+    rows = split_hot_buckets(
+        collapse_copies(sales, keys).withColumns(time_buckets(granularity)), keys, hot_rows
+    )
+    part = [*keys, *SPLIT_BUCKET_COLUMNS]
     # The bucket window runs in reverse sale order, so that every look ahead
     # is a growing frame (computed incrementally) rather than a shrinking one
     # (recomputed for each row): the previous sale is the next row here.
@@ -152,7 +167,7 @@ def change_events(
         summary = summary.join(initial_price.select(*keys, "initial_price"), list(keys), "left")
     else:
         summary = summary.withColumn("initial_price", F.lit(None).cast("double"))
-    w2 = Window.partitionBy(*keys).orderBy("_bk", "_bv")
+    w2 = Window.partitionBy(*keys).orderBy(*SPLIT_BUCKET_COLUMNS)
     prev_last = F.lag("_last_row").over(w2)
     first_changed = F.when(
         prev_last.isNull(), price_differs(F.col("_first_price"), F.col("initial_price"))
@@ -170,7 +185,7 @@ def change_events(
         ).alias("_changes_before"),
         opening.alias("_opening"),
     )
-    w2d = Window.partitionBy(*keys).orderBy(F.col("_bk").desc(), F.col("_bv").desc())
+    w2d = Window.partitionBy(*keys).orderBy(*[F.col(b).desc() for b in SPLIT_BUCKET_COLUMNS])
     linked = linked2.select(
         *[F.col(c).alias(f"_j{i}") for i, c in enumerate(part)],
         "_first_changed",
@@ -215,11 +230,14 @@ def change_events(
 
 
 def sales_in_order(
-    sales: DataFrame, keys: Sequence[str] = ("item",), granularity: str = "hour"
+    sales: DataFrame,
+    keys: Sequence[str] = ("item",),
+    granularity: str = "hour",
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Every sale (one row per copy) with its 1-based ``position`` in the order
     and ``change_in_price``; copies take consecutive positions."""
-    flagged = flag_changes(sales, keys, granularity)
+    flagged = flag_changes(sales, keys, granularity, hot_rows)
     k = F.explode(F.sequence(F.lit(0).cast("long"), (F.col("copies") - 1).cast("long")))
     expanded = flagged.select("*", k.alias("_k"))
     return expanded.select(

@@ -127,3 +127,48 @@ def ordered_scan(
         ],
         (F.col("_offset") + F.col("_before") + 1).alias("_pos"),
     )
+
+
+# A (key, bucket) holding more rows than this is split further.
+HOT_BUCKET_ROWS = 1_000_000
+# Line ids per sub-bucket of a split bucket.
+SUB_CHUNK = 1 << 16
+SPLIT_BUCKET_COLUMNS = ["_bk", "_bv", "_bs", "_bl"]
+
+
+def split_hot_buckets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = HOT_BUCKET_ROWS,
+    time_col: str = "sold_at",
+    tie_col: str = "line_id",
+) -> DataFrame:
+    """Add sub-bucket columns ``_bs`` and ``_bl`` that split crowded buckets.
+
+    Buckets of ``time_buckets`` holding more than ``hot_rows`` rows are cut
+    by the exact time of day and then by ranges of ``tie_col``; both follow
+    the sale order, so ``(_bk, _bv, _bs, _bl)`` is still an order-preserving
+    bucket and no bucket holds more than about ``SUB_CHUNK`` distinct lines.
+    Other buckets get zeros.  The crowded buckets are found with a map-side
+    combined count; each of them stands for ``hot_rows`` rows, so their list
+    is small next to the rows it is joined with.
+    """
+    part = [*keys, "_bk", "_bv"]
+    crowded = (
+        rows.groupBy(*part)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*part, F.lit(True).alias("_hot"))
+    )
+    marked = rows.join(crowded, part, "left")
+    hot = F.coalesce(F.col("_hot"), F.lit(False))
+    t = F.col(time_col)
+    micros_of_day = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (
+        F.date_part(F.lit("SECOND"), t) * 1_000_000
+    ).cast("long")
+    chunk = F.coalesce(F.floor(F.col(tie_col) / F.lit(SUB_CHUNK)), F.lit(NULL_BUCKET))
+    return marked.select(
+        *[F.col(c) for c in rows.columns],
+        F.when(hot & t.isNotNull(), micros_of_day).otherwise(F.lit(0)).cast("long").alias("_bs"),
+        F.when(hot, chunk).otherwise(F.lit(0)).cast("long").alias("_bl"),
+    )

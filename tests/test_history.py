@@ -128,13 +128,13 @@ def test_token_matching_nothing_gives_no_rows(spark):
     assert history.price_history(ledger(spark, SMALL), "Zzz").count() == 0
 
 
-@pytest.mark.parametrize("granularity", ["day", "minute"])
-def test_bucket_width_does_not_change_the_result(spark, folder_odd, granularity):
+@pytest.mark.parametrize("granularity,hot_rows", [("day", None), ("minute", None), ("day", 3), ("hour", 1)])
+def test_bucket_width_does_not_change_the_result(spark, folder_odd, granularity, hot_rows):
     from pricetrail.sources import read_ledger
 
     led = read_ledger(spark, folder_odd)
     base = history.price_history(led, "Btl")
-    other = history.price_history(led, "Btl", granularity=granularity)
+    other = history.price_history(led, "Btl", granularity=granularity, hot_rows=hot_rows)
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
 
 
@@ -145,3 +145,12 @@ def test_result_does_not_depend_on_input_partitioning(spark, folder_odd):
     a = history.price_history(led, "Btl")
     b = history.price_history(led.repartition(17, "line_id"), "Btl")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_buckets_keep_positions(spark, folder_odd):
+    from pricetrail.sources import read_ledger
+
+    led = read_ledger(spark, folder_odd).where(F.col("item").contains("Btl"))
+    base = changes.sales_in_order(led)
+    split = changes.sales_in_order(led, hot_rows=1)
+    assert base.exceptAll(split).count() == 0 and split.exceptAll(base).count() == 0
