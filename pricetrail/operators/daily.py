@@ -139,7 +139,7 @@ WITH s AS (
 )
 """
 
-# Reference SQL (DuckDB) over a view ``till_ledger``.
+# DuckDB SQL stating the same results, used by the tests, over a view ``till_ledger``.
 ITEM_PRICE_REPORT_SQL = _CHANGES.format(where="contains(item, 'Btl')") + """
 SELECT item, sale_date,
        last_value(price IGNORE NULLS) OVER (PARTITION BY item ORDER BY sale_date

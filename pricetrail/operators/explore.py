@@ -231,7 +231,7 @@ def date_spine(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view ``till_ledger``.
+# DuckDB SQL stating the same results, used by the tests, over a view ``till_ledger``.
 ITEM_COUNTS_SQL = """
 SELECT item, count(*) AS sales FROM till_ledger WHERE item IS NOT NULL GROUP BY item
 """

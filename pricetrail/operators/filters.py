@@ -77,7 +77,7 @@ def excluding(
     return sales.where(~house & ~paid)
 
 
-# Reference SQL (DuckDB) over a view ``till_ledger``.
+# DuckDB SQL stating the same results, used by the tests, over a view ``till_ledger``.
 _COLUMNS = "line_id, receipt_no, sold_at, business_date, item, price, table_no, payment, exported_at"
 
 FILTER_DAY_SQL = f"SELECT {_COLUMNS} FROM till_ledger WHERE business_date = DATE '2023-05-06'"

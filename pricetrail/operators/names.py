@@ -134,7 +134,7 @@ def spelling_clusters(sales: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> D
     )
 
 
-# Reference SQL (DuckDB) over a view ``till_ledger``.
+# DuckDB SQL stating the same results, used by the tests, over a view ``till_ledger``.
 SAFE_FILE_NAME_SQL = r"""
 SELECT DISTINCT item, regexp_replace(replace(item, ' ', '_'), '[^\p{L}\p{N}_.\-]', '', 'g') || '.csv' AS file_name
 FROM till_ledger WHERE item IS NOT NULL AND contains(item, 'Btl')

@@ -235,7 +235,7 @@ def upsert_history(
     return kept.unionByName(new_runs)
 
 
-# Reference SQL (DuckDB) over views ``stored_price_history`` and ``till_ledger``.
+# DuckDB SQL stating the same results, used by the tests, over views ``stored_price_history`` and ``till_ledger``.
 PRICE_ON_DAY_SQL = """
 SELECT item, price, valid_from, valid_to FROM (
   SELECT *, row_number() OVER (PARTITION BY item ORDER BY valid_from DESC, price ASC NULLS LAST) AS k

@@ -245,7 +245,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view ``till_export_lines``.
+# DuckDB SQL stating the same results, used by the tests, over a view ``till_export_lines``.
 EXPORT_DUPLICATE_LINES_SQL = """
 WITH d AS (
   SELECT export_file, regexp_replace(line, '\\r$', '') AS line

@@ -10,8 +10,8 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
+    """A local session for the tests, with a checkpoint folder if none is set."""
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("pricetrail-tests")
@@ -25,7 +25,12 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="pricetrail-ckpt-")
         session.sparkContext.setCheckpointDir(folder)
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
 
 
 @pytest.fixture(scope="session")

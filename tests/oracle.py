@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL as multisets of rows."""
+"""Compare Spark results with DuckDB SQL as multisets of rows."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def assert_same(df, sql: str, folder: str) -> int:
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(
-            f"{len(srows)} spark rows vs {len(drows)} reference rows; "
-            f"only spark: {only_s}; only reference: {only_d}"
+            f"{len(srows)} spark rows vs {len(drows)} DuckDB rows; "
+            f"only spark: {only_s}; only DuckDB: {only_d}"
         )
     return len(srows)

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB) on the odd tables and sf0.001."""
+"""Jobs compared with DuckDB SQL stating the same results, on the odd tables and sf0.001."""
 
 import pytest
 
@@ -56,13 +56,13 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = f"{data_dir()}/{scale}"
     assert_same(job(spark, folder), sql, folder)
 
 
-def test_upsert_matches_reference_sql(spark, folder_odd):
+def test_upsert_matches_duckdb_sql(spark, folder_odd):
     from pricetrail.sources import read_ledger, read_stored_history
 
     merged = stored.upsert_history(
@@ -71,7 +71,7 @@ def test_upsert_matches_reference_sql(spark, folder_odd):
     assert_same(merged, stored.PRICE_HISTORY_UPSERT_SQL, folder_odd)
 
 
-def test_item_price_report_matches_reference_sql(spark, folder_odd):
+def test_item_price_report_matches_duckdb_sql(spark, folder_odd):
     from pricetrail.sources import read_ledger
 
     df = daily.item_price_report(read_ledger(spark, folder_odd), "Btl")

@@ -9,6 +9,8 @@ from tests import brute
 
 
 def test_file_names(spark):
+    # Made-up item names covering punctuation, accents (composed and
+    # decomposed) and a tab.
     cases = [
         ("J&B Rare Btl", "JB_Rare_Btl.csv", "J&B_Rare_Btl.csv"),
         ("Beefeater / Btl", "Beefeater__Btl.csv", "Beefeater_/_Btl.csv"),
