@@ -154,3 +154,11 @@ def test_split_buckets_keep_positions(spark, folder_odd):
     base = changes.sales_in_order(led)
     split = changes.sales_in_order(led, hot_rows=1)
     assert base.exceptAll(split).count() == 0 and split.exceptAll(base).count() == 0
+
+
+def test_combined_runs_keep_duplicates(spark):
+    led = ledger(spark, SMALL)
+    a = history.price_history(led, "Btl")
+    b = history.price_history(led, "Oak")
+    both = history.combine_histories(a, b)
+    assert both.count() == a.count() + b.count()
