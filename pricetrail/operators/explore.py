@@ -183,11 +183,10 @@ def day_price_pivot(
     rows = excluding(sales.where(F.col("item") == F.lit(item)), tables, payment).where(
         F.col("sold_at").isNotNull() & is_price("price")
     )
-    prices = rows.select("price").distinct()
-    n = prices.count()
-    if n > max_prices:
-        raise ValueError(f"{n} distinct prices exceed {max_prices}; use day_price_counts")
-    values = sorted(r[0] for r in prices.collect())
+    found = rows.select("price").distinct().limit(max_prices + 1).collect()
+    if len(found) > max_prices:
+        raise ValueError(f"more than {max_prices} distinct prices; use day_price_counts")
+    values = sorted(r[0] for r in found)
     counts = rows.groupBy(sale_date("sold_at").alias("sale_date"), "price").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -162,3 +162,17 @@ def test_combined_runs_keep_duplicates(spark):
     b = history.price_history(led, "Oak")
     both = history.combine_histories(a, b)
     assert both.count() == a.count() + b.count()
+
+
+def test_day_price_pivot_fills_zeros_after_exclusions(spark):
+    from pricetrail.operators.explore import day_price_pivot
+
+    df = day_price_pivot(ledger(spark, SMALL), "Oak Btl")
+    assert df.columns == ["sale_date", "p_32_5", "p_80_0", "p_90_0"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [
+        (d("2024-03-02"), 0, 2, 0),
+        (d("2024-03-03"), 0, 0, 1),
+        (d("2024-03-04"), 1, 0, 2),
+        (d("2024-03-06"), 0, 0, 1),
+    ]
