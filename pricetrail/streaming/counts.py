@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricetrail.functions.prices import epoch_seconds
-from pricetrail.streaming.common import upsert_version
+from pricetrail.streaming.common import upsert_partitions, upsert_version
 
 DAY_COUNT_SCHEMA = "business_date date, item string, sales long, closed boolean"
 
@@ -77,9 +77,11 @@ def daily_item_counts_stream(
 
     Rows that miss the close go to ``late_table`` (an append-only file sink).
     The counts are kept per (day, item) in the state store and upserted into
-    ``table`` each micro-batch with a ``closed`` flag; once the export-time
-    watermark passes a day's close, its count is written as final and its
-    state is dropped, so state holds only open days.
+    ``table`` (partitioned by business month) each micro-batch with a
+    ``closed`` flag, rewriting only the months the batch touched; once the
+    export-time watermark passes a day's close, its count is written as final
+    and its state is dropped, so state holds only open days and closed days
+    are never rewritten.
     """
     late = rows.where(~on_time(close_days))
     late_q = (
@@ -112,8 +114,8 @@ def daily_item_counts_stream(
         counted.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/counts")
         .foreachBatch(
-            lambda df, bid: upsert_version(
-                _last_per_key(df), bid, table, ["business_date", "item"]
+            lambda df, bid: upsert_partitions(
+                _last_per_key(df), table, ["business_date", "item"], "business_month"
             )
         )
     )
@@ -126,4 +128,10 @@ def _last_per_key(df: DataFrame) -> DataFrame:
     closing row."""
     return df.groupBy("business_date", "item").agg(
         F.max_by(F.struct("sales", "closed"), F.col("closed")).alias("v")
-    ).select("business_date", "item", "v.sales", "v.closed")
+    ).select(
+        "business_date",
+        "item",
+        "v.sales",
+        "v.closed",
+        F.trunc("business_date", "month").alias("business_month"),
+    )
