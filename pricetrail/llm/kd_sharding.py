@@ -97,6 +97,7 @@ def kd_shards(
         F.col(row_key).alias("row_key"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.xxhash64(group_key).alias("group_hash"),
+        F.lit(0).alias("node"),
         *[c.cast("double").alias(n) for n, c in zip(names, dimensions.values(), strict=True)],
         F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in (carried or {}).items()]).alias("carried"),
     ).checkpoint()
@@ -115,7 +116,7 @@ def kd_shards(
     low20 = (1 << 20) - 1
     placed = table.select(
         "row_key", "size", "carried", F.col("group_hash").bitwiseAND(low20).alias("group_bits"),
-        F.xxhash64("row_key").bitwiseAND(low20).alias("row_bits"), *[scaled(n) for n in names], F.lit(0).alias("node"),
+        F.xxhash64("row_key").bitwiseAND(low20).alias("row_bits"), *[scaled(n) for n in names], "node",
     )
     for _ in range(levels):
         spans = placed.groupBy("node").agg(*[(F.max(n) - F.min(n)).alias(n) for n in names]).collect()

@@ -230,7 +230,8 @@ def page_archives(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or scratch_path(spark, "warc")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumn("digest", F.sha2("html", 256))
-    kept = keyed.groupBy("digest").agg(F.max("page_id").alias("kept"))
+    # Checkpointed, so that a join on a payload with very many copies can be split.
+    kept = keyed.groupBy("digest").agg(F.max("page_id").alias("kept")).checkpoint()
     name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
     write_archives(
         keyed.join(kept, "digest").select(
