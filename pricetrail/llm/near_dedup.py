@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash with sequential Bayesian verification.
 
 A document is its set of word shingles.  Equal sets are one entry from the
-start.  Entries that share a band of their MinHash signatures are candidates;
-a candidate pair's signatures are compared batch by batch, and it is dropped as
-soon as its similarity is hardly likely to reach the threshold.  What is left is
-compared shingle by shingle.
+start.  Entries that share a band of their MinHash signatures are candidates,
+and what shared bands connect forms a cluster, which is compared block by block:
+a pair's signatures are read batch by batch, and it is dropped as soon as its
+similarity is hardly likely to reach the threshold.  What is left is compared
+shingle by shingle.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BANDS, BAND_ROWS = 40, 5  # misses a pair of similarity 0.8 once in ten million
 HASHES = BANDS * BAND_ROWS
 BATCH = 25  # signature positions compared at a time
 MISS = 1e-6  # chance of dropping a similar pair in a batch
-LEADER_ROUNDS = 2
+BLOCK_ROWS = 512  # entries of a cluster that a task compares with as many others
 
 _random = np.random.default_rng(20200203)
 FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,92 +103,99 @@ def least_matches(percent: int = PERCENT, miss: float = MISS) -> dict[int, int]:
     return needed
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    needed = least_matches(percent)
-
-    @F.pandas_udf("boolean")
-    def likely(one: pd.Series, other: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, HASHES) for x in (one, other))
-        alive, matches = np.arange(len(left)), np.zeros(len(left), dtype=int)
+def _likely_pairs(one: pd.DataFrame, other: pd.DataFrame, needed: dict[int, int], step: int = 32) -> np.ndarray:
+    """Places (i, j) of the candidates that stay likely, best matches first."""
+    sides = [(np.stack(x["bands"]), np.frombuffer(b"".join(x["signature"]), dtype=np.uint16).reshape(-1, HASHES)) for x in (one, other)]
+    (bands_i, left), (bands_j, right) = sides
+    found = []
+    for begin in range(0, len(one), step):
+        i, j = np.nonzero((bands_i[begin : begin + step, None] == bands_j[None]).any(axis=2))
+        i += begin
+        if one is other:  # each pair once
+            i, j = i[i < j], j[i < j]
+        matches = np.zeros(len(i), dtype=int)
         for n, least in needed.items():
-            matches[alive] += (left[alive, n - BATCH : n] == right[alive, n - BATCH : n]).sum(axis=1)
-            alive = alive[matches[alive] >= least]
-        return pd.Series(np.isin(np.arange(len(left)), alive))
-
-    @F.pandas_udf("boolean")
-    def confirmed(one: pd.Series, other: pd.Series) -> pd.Series:
-        def enough(a: bytes, b: bytes) -> bool:
-            left, right = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            return 100 * common >= percent * (len(left) + len(right) - common)
-
-        return pd.Series([enough(a, b) for a, b in zip(one, other, strict=True)], dtype=bool)
-
-    def both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        side = lambda key: table.select(F.col("doc_id").alias(key), F.col(column).alias(f"{column}_{key}"))
-        return rows.join(side("a"), "a").join(side("b"), "b")
+            matches += (left[i, n - BATCH : n] == right[j, n - BATCH : n]).sum(axis=1)
+            on = matches >= least
+            i, j, matches = i[on], j[on], matches[on]
+        found.append(np.stack([-matches, i, j], axis=1))
+    pairs = np.concatenate(found)
+    return pairs[np.lexsort(pairs.T[::-1])][:, 1:]
 
-    some = both(pairs, sketches, "signature").where(likely("signature_a", "signature_b")).select("a", "b")
-    return both(some, sets, "shingles").where(confirmed("shingles_a", "shingles_b")).select("a", "b")
 
+def _links(rows: pd.DataFrame, percent: int, needed: dict[int, int]) -> pd.DataFrame:
+    """Confirmed links (a, b) between two blocks of a cluster, or within one.
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    Pairs that earlier links connect already are passed over, so the links
+    found are no more than the entries.
+    """
+    rows = rows.sort_values("doc_id")
+    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+    one = rows[rows["block"] == low]
+    other = one if low == high else rows[rows["block"] == high]
+    if one.empty or other.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    ids, others = one["doc_id"].tolist(), other["doc_id"].tolist()
+    packed = dict(zip(ids + others, [*one["shingles"], *other["shingles"]], strict=True))
+    sets: dict[int, set[int]] = {}
+    above = {doc: doc for doc in packed}
+
+    def top(doc: int) -> int:
+        while above[doc] != doc:
+            above[doc] = doc = above[above[doc]]
+        return doc
+
+    def entry(doc: int) -> set[int]:
+        if doc not in sets:
+            sets[doc] = set(np.frombuffer(packed[doc], dtype=np.uint64).tolist())
+        return sets[doc]
+
+    links = []
+    for i, j in _likely_pairs(one, other, needed).tolist():
+        a, b = ids[i], others[j]
+        if top(a) != top(b):
+            common = len(entry(a) & entry(b))
+            if 100 * common >= percent * (len(entry(a)) + len(entry(b)) - common):
+                above[top(a)] = top(b)
+                links.append((a, b))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``
     (doc_id, text; other columns are left aside).
 
     Documents are linked when 100 * common shingles >= ``percent`` * all
     shingles of the two; a component is what links reach, and its least doc_id
     is kept.  Null texts and texts without words are linked with nothing.
-
-    A bucket of entries with one band in common is first compared with a single
-    leader, the entry that shares buckets with most others.  Buckets that hold
-    several components afterwards are compared pair by pair across components,
-    so no link is lost and a large group of near copies costs one comparison
-    each, not one per pair.
     """
     checkpoint_root(docs.sparkSession)
     sketches = _sketch(docs, words).checkpoint()
     groups = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("entry")).checkpoint()
     entries = sketches.join(groups.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
     slots = entries.select("doc_id", F.explode("bands").alias("band"))
-    shared = slots.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
-    slots = slots.join(shared, "band").checkpoint()
-    standing = slots.groupBy("doc_id").agg(F.sum("size").alias("standing")).checkpoint()
+    shared = slots.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("band", "b")
+    candidates = slots.join(shared.checkpoint(), "band").select(F.col("doc_id").alias("a"), "b").distinct()
+    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).checkpoint()
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")).checkpoint()
 
     def shingle_bytes(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, words).tobytes() for text in texts])
 
-    sets = docs.select("doc_id", "text").join(standing, "doc_id", "left_semi")
-    sets = sets.select("doc_id", F.pandas_udf(shingle_bytes, "binary")("text").alias("shingles")).checkpoint()
-
-    slots = slots.join(standing, "doc_id").select("band", "doc_id", "standing")
-    links = None
-    labels = standing.select("doc_id", F.col("doc_id").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = slots.join(labels, "doc_id").checkpoint()
-        mixed = placed.groupBy("band").agg(
-            F.max(F.struct("standing", -F.col("doc_id"), "component")).alias("leader"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        ).where("low < high")
-        if turn < LEADER_ROUNDS:
-            leaders = mixed.select("band", (-F.col("leader.col2")).alias("b"), F.col("leader.component").alias("other")).checkpoint()
-            pairs = placed.join(leaders, "band").where(F.col("component") != F.col("other")).select(F.col("doc_id").alias("a"), "b")
-            # A leader has met its whole bucket and leaves it.
-            slots = placed.join(leaders.select("band", "b"), "band").where(F.col("doc_id") != F.col("b")).select("band", "doc_id", "standing")
-        else:
-            rest = placed.join(mixed.select("band"), "band", "left_semi").select("band", "doc_id", "component").checkpoint()
-            others = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            pairs = rest.join(others, "band").where(F.col("component") < F.col("other")).select(F.col("doc_id").alias("a"), "b")
-        found = _similar(pairs.distinct(), sketches, sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        known = connected_components(links).withColumnRenamed("node", "doc_id")
-        labels = standing.select("doc_id").join(known, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-
-    named = groups.join(labels.withColumnRenamed("doc_id", "entry"), "entry", "left").select(
-        "set_key", F.coalesce("component", "entry").alias("component")
-    ).checkpoint()
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+    members = (
+        docs.select("doc_id", "text")
+        .join(clusters.join(blocks, "cluster").select("doc_id", "cluster", "blocks", block), "doc_id")
+        .select("doc_id", "cluster", "blocks", "block", F.pandas_udf(shingle_bytes, "binary")("text").alias("shingles"))
+        .join(sketches.select("doc_id", "bands", "signature"), "doc_id")
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "with"))
+        .withColumn("high", F.greatest("block", "with"))
+    )
+    needed = least_matches(percent)
+    links = members.groupBy("cluster", "low", "high").applyInPandas(lambda rows: _links(rows, percent, needed), "a long, b long")
+    known = connected_components(links).withColumnRenamed("node", "entry")
+    named = groups.join(known, "entry", "left").select("set_key", F.coalesce("component", "entry").alias("component")).checkpoint()
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")

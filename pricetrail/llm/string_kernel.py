@@ -54,13 +54,15 @@ class StringKernelModel:
     def fit(cls, texts: Sequence[str], langs: Sequence[str], landmarks: int = 192, ridge: float = 0.1) -> StringKernelModel:
         """Fit on labelled texts; the first ``landmarks`` of them are those."""
         languages = sorted(set(langs))
+        if not languages:
+            return cls([], np.zeros((0, FEATURES), dtype=np.float32), np.zeros((0, 0), dtype=np.float32))
         rows = presence(texts)
         marks = rows[:landmarks]
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         use = values > 1e-6 * values.max(initial=1e-6)
         root = vectors[:, use] / np.sqrt(values[use])  # kernel to landmarks -> features
         features = (rows @ marks.T) @ root
-        wanted = np.array([[lang == one for one in languages] for lang in langs], dtype=np.float64).reshape(len(texts), -1)
+        wanted = np.array([[lang == one for one in languages] for lang in langs], dtype=np.float64).reshape(-1, len(languages))
         solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ wanted)
         return cls(languages, marks, (root @ solved).astype(np.float32))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricetrail.settings import scratch_path
+from pricetrail.settings import checkpoint_root, scratch_path
 
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary
 EMPTY_FRAME = "P*M\x18\0\0\0\0"  # skippable frame without content (magic 0x184D2A50, size 0)
@@ -227,6 +227,7 @@ def page_archives(spark: SparkSession, folder: str, out: str | None = None) -> D
     payload is the page's html in UTF-8, empty for null.  Without ``out`` the
     archives go to a fresh folder under ``spark.checkpoint.dir``.
     """
+    checkpoint_root(spark)
     out = out or scratch_path(spark, "warc")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumn("digest", F.sha2("html", 256))
