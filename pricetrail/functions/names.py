@@ -54,14 +54,19 @@ def spelling_key(item: str | Column = "item") -> Column:
     return _spelling_key(c)
 
 
-# File systems refuse names over 255 bytes; longer file names are shortened to
-# a prefix and a hash of the whole name, which keeps them distinct.
-MAX_NAME_BYTES = 200
+# File systems refuse names over 255 bytes.  A piece of 60 characters fits even
+# if each of them takes four bytes or is escaped.
+PIECE_CHARS = 60
+NO_PIECE = "_"  # fills the folders of names with fewer pieces; every name ends in ".csv"
 
 
-def bounded_file_name(name: str | Column) -> Column:
-    """``name`` itself when it fits a directory name, else its first 40
-    characters, ``~`` and 16 hex digits of its SHA-256, keeping the suffix."""
+def name_pieces(name: str | Column, count: int) -> list[Column]:
+    """``name`` cut into ``count`` pieces that fit nested folders."""
     c = F.col(name) if isinstance(name, str) else name
-    short = F.concat(F.substring(c, 1, 40), F.lit("~"), F.substring(F.sha2(c, 256), 1, 16), F.lit(".csv"))
-    return F.when(F.octet_length(c) <= MAX_NAME_BYTES, c).otherwise(short)
+    pieces = [F.substring(c, i * PIECE_CHARS + 1, PIECE_CHARS) for i in range(count)]
+    return [F.when(piece == "", NO_PIECE).otherwise(piece) for piece in pieces]
+
+
+def joined_pieces(*pieces: str) -> Column:
+    """The whole name that :func:`name_pieces` cut."""
+    return F.concat(*[F.when(F.col(piece) == NO_PIECE, "").otherwise(F.col(piece)) for piece in pieces])

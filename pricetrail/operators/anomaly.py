@@ -1,17 +1,13 @@
-"""Price anomaly scores: how unusual a sale's price is for its item and time.
+"""Price anomaly scores: how far a sale's price is from the item's usual one.
 
-A sale is compared with the item's prices in the same calendar month, using
-robust statistics (median and median absolute deviation, MAD) so the keying
-errors and unrecorded discounts being looked for do not hide themselves.  The
-score is ``|price - median| / (1.4826 * MAD)``: about a z-score for normally
-spread prices.  When the month's prices barely vary (MAD 0), the median
-scores 0 and any other price gets a large constant score.
+The usual price is taken from the neighbouring days on which the item sold: the
+median of their daily prices before the sale, and the same after it.  A sale is
+compared with the nearer of the two, so the days around a lasting price change
+agree with one side, while a keying error or an unrecorded discount agrees with
+neither.  A price that three or more sales of a day share counts as usual too.
 
-Both statistics are exact lower medians, computed from each (item, month)'s
-price distribution: prices are first counted per (item, month, price) with a
-map-side combine, so the windows below run over distinct prices only, however
-many sales an item has.  Scores are joined back to the sales on
-(item, month, price).
+Sales are first counted per item, day and price, so the windows run over days,
+however many sales an item has.
 """
 
 from __future__ import annotations
@@ -19,67 +15,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.prices import is_price
+from pricetrail.functions.prices import is_price, sale_date
 
-# Score given to a price that differs from a constant month price.
-CONSTANT_MONTH_SCORE = 1.0e6
-# Consistency constant that turns a MAD into a normal standard deviation.
-MAD_SCALE = 1.4826
+NEIGHBOUR_DAYS = 7  # days with sales that are looked at on either side
+SHARED_BY = 3
+UNUSUAL_FROM = 0.25
+SMALL_PRICE = 0.01  # deviations from lower usual prices are relative to it
 
 
-def _weighted_lower_median(dist: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Per ``keys``: the value at rank ceil(total / 2) of a distribution given
-    as (value, n) rows."""
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = dist.select(
-        *keys,
-        value,
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("n").over(Window.partitionBy(*keys)).alias("_total"),
-    )
-    return (
-        ranked.where(F.col("_cum") >= F.ceil(F.col("_total") / 2))
-        .groupBy(*keys)
-        .agg(F.min(value).alias(name), F.max("_total").alias("_total"))
-    )
+def _median(values: Column) -> Column:
+    """The lower median of an array, null when it is empty."""
+    return F.get(F.sort_array(values), F.floor((F.size(values) - 1) / 2).cast("int"))
 
 
-def price_anomaly_scores(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every priced sale with its item-month median, MAD, number of sales,
-    ``score`` and ``unusual`` (score above ``threshold``)."""
-    month = F.trunc(F.to_date("sold_at"), "month")
-    rows = sales.where(
-        F.col("item").isNotNull() & F.col("sold_at").isNotNull() & is_price("price")
-    ).select("line_id", "item", "sold_at", "price", month.alias("month"))
-    keys = ["item", "month"]
-    dist = rows.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
-    med = _weighted_lower_median(dist, keys, "price", "median_price")
-    dev = dist.join(med.drop("_total"), keys).select(
-        *keys, "price", "n", "median_price", F.abs(F.col("price") - F.col("median_price")).alias("d")
-    )
-    mad = _weighted_lower_median(dev.select(*keys, "d", "n"), keys, "d", "mad")
-    scored = dev.join(mad, keys)
-    score: Column = (
-        F.when(F.col("d") == 0, F.lit(0.0))
-        .when(F.col("mad") == 0, F.lit(CONSTANT_MONTH_SCORE))
-        .otherwise(F.col("d") / (F.lit(MAD_SCALE) * F.col("mad")))
+def price_anomaly_scores(sales: DataFrame, threshold: float = UNUSUAL_FROM) -> DataFrame:
+    """Every priced sale with its ``usual_price``, ``score`` (the deviation as
+    a share of the usual price: 0.5 for half of it, 9 for ten times as much)
+    and ``unusual`` (score of at least ``threshold``).
+
+    A price without any neighbouring day is its own usual price.
+    """
+    rows = sales.where(F.col("item").isNotNull() & F.col("sold_at").isNotNull() & is_price("price")).select(
+        "line_id", "item", "sold_at", "price", sale_date("sold_at").alias("day")
     )
-    per_price = scored.select(
-        *keys,
-        "price",
-        "median_price",
-        "mad",
-        F.col("_total").alias("month_sales"),
-        score.alias("score"),
+    counted = rows.groupBy("item", "day", "price").agg(F.count(F.lit(1)).alias("n"))
+    days = counted.groupBy("item", "day").agg(F.min(F.struct(-F.col("n"), "price"))["price"].alias("day_price"))
+    around = Window.partitionBy("item").orderBy("day")
+    usual = days.select(
+        "item", "day",
+        _median(F.collect_list("day_price").over(around.rowsBetween(-NEIGHBOUR_DAYS, -1))).alias("before"),
+        _median(F.collect_list("day_price").over(around.rowsBetween(1, NEIGHBOUR_DAYS))).alias("after"),
     )
-    return rows.join(per_price, [*keys, "price"]).select(
-        "line_id",
-        "item",
-        "sold_at",
-        "price",
-        "median_price",
-        "mad",
-        "month_sales",
-        "score",
-        (F.col("score") > threshold).alias("unusual"),
+    shared = F.when((F.col("n") >= SHARED_BY) | (F.col("before").isNull() & F.col("after").isNull()), F.col("price"))
+    known = F.array_compact(F.array("before", "after", shared))
+    away = lambda price: F.abs(F.col("price") - price) / F.greatest(F.abs(price), F.lit(SMALL_PRICE))
+    nearest = F.array_min(F.transform(known, lambda price: F.struct(away(price).alias("score"), price.alias("usual_price"))))
+    scored = counted.join(usual, ["item", "day"]).select("item", "day", "price", nearest.alias("nearest"))
+    return rows.join(scored, ["item", "day", "price"]).select(
+        "line_id", "item", "sold_at", "price", "nearest.usual_price", "nearest.score",
+        (F.col("nearest.score") >= threshold).alias("unusual"),
     )

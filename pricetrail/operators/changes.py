@@ -15,17 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import clean_price, price_differs
-from pricetrail.operators.scan import (
-    HOT_BUCKET_ROWS,
-    SPLIT_BUCKET_COLUMNS,
-    ordered_scan,
-    split_hot_buckets,
-    time_buckets,
-)
+from pricetrail.operators.scan import RANGE, cut_into_ranges, ordered_scan
+
+COPIES_AT_ONCE = 10_000
 
 
 def sale_order(*extra: Column) -> list[Column]:
@@ -38,13 +34,13 @@ def sale_order(*extra: Column) -> list[Column]:
     ]
 
 
-def reverse_sale_order() -> list[Column]:
-    """The sale order backwards."""
-    return [
-        F.col("sold_at").desc_nulls_first(),
-        F.col("line_id").desc_nulls_first(),
-        F.col("price").desc_nulls_first(),
-    ]
+def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0.  Repeats are made in blocks,
+    so a row with very many of them never becomes one large array."""
+    last = F.col(times).cast("long") - 1
+    block = rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_AT_ONCE).cast("long"))))
+    end = F.least(last, F.col("_block") + COPIES_AT_ONCE - 1)
+    return block.withColumn(number, F.explode(F.sequence("_block", end))).drop("_block")
 
 
 def collapse_copies(sales: DataFrame, keys: Sequence[str] = ("item",)) -> DataFrame:
@@ -65,25 +61,24 @@ def collapse_copies(sales: DataFrame, keys: Sequence[str] = ("item",)) -> DataFr
     )
 
 
-def flag_changes(
-    sales: DataFrame,
-    keys: Sequence[str] = ("item",),
-    granularity: str = "hour",
-    hot_rows: int = HOT_BUCKET_ROWS,
-) -> DataFrame:
+def flag_changes(sales: DataFrame, keys: Sequence[str] = ("item",), initial_price: DataFrame | None = None) -> DataFrame:
     """Collapsed sales with their place in the order and a change flag.
 
     Columns: ``keys``, ``sold_at``, ``line_id``, ``price`` (NaN as null),
     ``copies``, ``position`` (1-based position of the first copy),
-    ``changed`` (whether the first copy is a change) and the bucket columns.
+    ``changed`` (whether the first copy is a change) and the range column.
     Later copies of a row are changes exactly when the price is missing.
+
+    ``initial_price`` (``keys`` and ``initial_price``) gives, per key, the
+    price the first sale is compared with; without it the first sale is
+    always a change.
     """
-    rows = split_hot_buckets(
-        collapse_copies(sales, keys).withColumns(time_buckets(granularity)), keys, hot_rows
-    )
-    scanned = ordered_scan(
-        rows, keys, sale_order(), carry=["price"], buckets=SPLIT_BUCKET_COLUMNS, weight="copies"
-    )
+    rows = cut_into_ranges(collapse_copies(sales, keys), keys, sale_order())
+    scanned = ordered_scan(rows, keys, sale_order(), carry=["price"], weight="copies")
+    before = F.col("_prev_price")
+    if initial_price is not None:
+        scanned = scanned.join(initial_price.select(*keys, "initial_price"), list(keys), "left")
+        before = F.when(F.col("_has_prev"), before).otherwise(F.col("initial_price"))
     return scanned.select(
         *keys,
         "sold_at",
@@ -91,162 +86,53 @@ def flag_changes(
         "price",
         "copies",
         F.col("_pos").alias("position"),
-        price_differs(F.col("price"), F.col("_prev_price")).alias("changed"),
-        *SPLIT_BUCKET_COLUMNS,
+        price_differs(F.col("price"), before).alias("changed"),
+        RANGE,
     )
 
 
 def change_events(
-    sales: DataFrame,
-    keys: Sequence[str] = ("item",),
-    granularity: str = "hour",
-    initial_price: DataFrame | None = None,
-    hot_rows: int = HOT_BUCKET_ROWS,
+    sales: DataFrame, keys: Sequence[str] = ("item",), initial_price: DataFrame | None = None
 ) -> DataFrame:
     """One row per change with its place among the key's changes.
 
     Columns: ``keys``, ``line_id``, ``sold_at``, ``price`` (NaN as null),
     ``version`` (1-based among the key's changes), ``next_sold_at`` and
     ``next_price`` (of the next change, null when none) and ``has_next``.
+    For ``initial_price`` see :func:`flag_changes`.
 
-    ``initial_price`` (``keys`` and ``initial_price``) gives, per key, the
-    price the first sale is compared with; without it the first sale is
-    always a change.
-
-    One window pass over (key, bucket) finds the changes inside each bucket
-    and, for every row, the next change in its bucket; a window over the
-    bucket summaries (per key, bounded by the number of buckets) decides
-    whether each bucket's first row is a change, counts the changes before
-    each bucket and finds the next bucket's first change.
+    The changes found by the scan over all sales are checkpointed; a second
+    scan over these few rows numbers them and finds each one's successor.
     """
-    rows = split_hot_buckets(
-        collapse_copies(sales, keys).withColumns(time_buckets(granularity)), keys, hot_rows
+    more = F.when(F.col("price").isNull(), F.col("copies") - 1).otherwise(F.lit(0))
+    changes = (
+        flag_changes(sales, keys, initial_price)
+        .withColumn("changes", F.col("changed").cast("long") + more)
+        .where("changes > 0")
+        .checkpoint()
     )
-    part = [*keys, *SPLIT_BUCKET_COLUMNS]
-    # The bucket window runs in reverse sale order, so that every look ahead
-    # is a growing frame (computed incrementally) rather than a shrinking one
-    # (recomputed for each row): the previous sale is the next row here.
-    wd = Window.partitionBy(*part).orderBy(*reverse_sale_order())
-    whole = wd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    price, copies = F.col("price"), F.col("copies")
-    # Later copies of a row are changes exactly when its price is missing.
-    extra = F.when(price.isNull(), copies - 1).otherwise(F.lit(0)).cast("long")
-    step1 = rows.select(
-        "*",
-        F.row_number().over(wd).alias("_rd"),
-        F.count(F.lit(1)).over(whole).alias("_cnt"),
-        (F.lead(F.lit(1)).over(wd).isNotNull() & price_differs(price, F.lead("price").over(wd))).alias(
-            "_inner"
-        ),
-    )
-    first = F.col("_rd") == F.col("_cnt")
-    known = (F.when(F.col("_inner"), F.lit(1)).otherwise(F.lit(0)) + extra).cast("long")
-    change = F.struct(F.col("sold_at"), F.col("price"))
-    step2 = step1.select(
-        "*",
-        (F.col("_rd") == 1).alias("_last"),
-        known.alias("_known"),
-        (F.sum(known).over(whole) - F.sum(known).over(wd.rowsBetween(Window.unboundedPreceding, 0)))
-        .alias("_known_before"),
-        F.last(F.when(known > 0, change), ignorenulls=True)
-        .over(wd.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_next_in_bucket"),
-    )
-    summary = (
-        step2.where(first | F.col("_last") | (F.col("_known") > 0))
-        .groupBy(*part)
-        .agg(
-            F.max(F.when(first, F.col("price"))).alias("_first_price"),
-            F.max(F.when(first, change)).alias("_first_change"),
-            F.max(F.when(first, F.col("_next_in_bucket"))).alias("_after_first"),
-            F.max(F.when(F.col("_last"), F.struct(F.col("price")))).alias("_last_row"),
-            F.sum("_known").alias("_known_total"),
-        )
-    )
-    if initial_price is not None:
-        summary = summary.join(initial_price.select(*keys, "initial_price"), list(keys), "left")
-    else:
-        summary = summary.withColumn("initial_price", F.lit(None).cast("double"))
-    w2 = Window.partitionBy(*keys).orderBy(*SPLIT_BUCKET_COLUMNS)
-    prev_last = F.lag("_last_row").over(w2)
-    first_changed = F.when(
-        prev_last.isNull(), price_differs(F.col("_first_price"), F.col("initial_price"))
-    ).otherwise(price_differs(F.col("_first_price"), prev_last["price"]))
-    linked1 = summary.select("*", first_changed.alias("_first_changed"))
-    bucket_changes = (
-        F.when(F.col("_first_changed"), F.lit(1)).otherwise(F.lit(0)) + F.col("_known_total")
-    )
-    opening = F.when(F.col("_first_changed"), F.col("_first_change")).otherwise(F.col("_after_first"))
-    linked2 = linked1.select(
-        *part,
-        "_first_changed",
-        F.coalesce(
-            F.sum(bucket_changes).over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_changes_before"),
-        opening.alias("_opening"),
-    )
-    w2d = Window.partitionBy(*keys).orderBy(*[F.col(b).desc() for b in SPLIT_BUCKET_COLUMNS])
-    linked = linked2.select(
-        *[F.col(c).alias(f"_j{i}") for i, c in enumerate(part)],
-        "_first_changed",
-        "_changes_before",
-        F.last("_opening", ignorenulls=True)
-        .over(w2d.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_next_bucket"),
-    )
-    cond = [step2[c] == linked[f"_j{i}"] for i, c in enumerate(part)]
-    joined = step2.join(linked, cond, "inner")
-    is_change = F.when(first, F.col("_first_changed")).otherwise(F.col("_inner"))
-    n_changes = (F.when(is_change, F.lit(1)).otherwise(F.lit(0)) + extra).cast("long")
-    before_in_bucket = F.when(first, F.lit(0)).otherwise(
-        F.when(F.col("_first_changed"), F.lit(1)).otherwise(F.lit(0)) + F.col("_known_before")
-    )
-    following = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket"))
-    events = joined.where(n_changes > 0).select(
+    scanned = ordered_scan(changes, keys, sale_order(), carry=["sold_at", "price"], weight="changes")
+    own_copy = F.col("_copy") < F.col("changes") - 1
+    return repeated(scanned, "changes", "_copy").select(
         *keys,
         "line_id",
         "sold_at",
         "price",
-        (F.col("_changes_before") + before_in_bucket).alias("_base"),
-        n_changes.alias("_n"),
-        following.alias("_following"),
-        F.explode(F.sequence(F.lit(1).cast("long"), n_changes)).alias("_copy"),
-    )
-    own_copy = F.col("_copy") < F.col("_n")
-    return events.select(
-        *keys,
-        "line_id",
-        "sold_at",
-        "price",
-        (F.col("_base") + F.col("_copy")).cast("int").alias("version"),
-        F.when(own_copy, F.col("sold_at")).otherwise(F.col("_following")["sold_at"]).alias(
-            "next_sold_at"
-        ),
-        F.when(own_copy, F.col("price")).otherwise(F.col("_following")["price"]).alias(
-            "next_price"
-        ),
-        (own_copy | F.col("_following").isNotNull()).alias("has_next"),
+        (F.col("_pos") + F.col("_copy")).cast("int").alias("version"),
+        F.when(own_copy, F.col("sold_at")).otherwise(F.col("_next_sold_at")).alias("next_sold_at"),
+        F.when(own_copy, F.col("price")).otherwise(F.col("_next_price")).alias("next_price"),
+        (own_copy | F.col("_has_next")).alias("has_next"),
     )
 
 
-def sales_in_order(
-    sales: DataFrame,
-    keys: Sequence[str] = ("item",),
-    granularity: str = "hour",
-    hot_rows: int = HOT_BUCKET_ROWS,
-) -> DataFrame:
+def sales_in_order(sales: DataFrame, keys: Sequence[str] = ("item",)) -> DataFrame:
     """Every sale (one row per copy) with its 1-based ``position`` in the order
     and ``change_in_price``; copies take consecutive positions."""
-    flagged = flag_changes(sales, keys, granularity, hot_rows)
-    k = F.explode(F.sequence(F.lit(0).cast("long"), (F.col("copies") - 1).cast("long")))
-    expanded = flagged.select("*", k.alias("_k"))
-    return expanded.select(
+    return repeated(flag_changes(sales, keys), "copies", "_copy").select(
         *keys,
-        (F.col("position") + F.col("_k")).alias("position"),
+        (F.col("position") + F.col("_copy")).alias("position"),
         "line_id",
         "sold_at",
         "price",
-        F.when(F.col("_k") == 0, F.col("changed"))
-        .otherwise(F.col("price").isNull())
-        .alias("change_in_price"),
+        F.when(F.col("_copy") == 0, F.col("changed")).otherwise(F.col("price").isNull()).alias("change_in_price"),
     )

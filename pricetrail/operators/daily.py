@@ -22,12 +22,10 @@ from pricetrail.settings import EXCLUDED_PAYMENT, HOUSE_TABLES
 
 
 def spine_bounds(ledger: DataFrame) -> tuple[Column, Column]:
-    """Least and greatest non-null business dates of the whole ledger, as
-    scalar subqueries."""
-    return (
-        ledger.agg(F.min("business_date")).scalar(),
-        ledger.agg(F.max("business_date")).scalar(),
-    )
+    """Least and greatest non-null business dates of the whole ledger, read in
+    one pass."""
+    ends = ledger.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
+    return F.lit(ends["lo"]).cast("date"), F.lit(ends["hi"]).cast("date")
 
 
 def daily_mode(changes: DataFrame, keys: Sequence[str] = ("item",)) -> DataFrame:
@@ -102,11 +100,14 @@ def item_price_report(
     payment: str = EXCLUDED_PAYMENT,
 ) -> DataFrame:
     """Gap-filled daily series of every item containing ``token``."""
+    return series_from_changes(ledger, token, _kept_changes(containing(ledger, token), tables, payment))
+
+
+def series_from_changes(ledger: DataFrame, token: str, changes: DataFrame) -> DataFrame:
+    """The same from change rows found before."""
     lo, hi = spine_bounds(ledger)
-    sales = containing(ledger, token)
-    modes = daily_mode(_kept_changes(sales, tables, payment))
-    items = sales.select("item").distinct()
-    return fill_days(items, modes, lo, hi).select("item", "sale_date", "price")
+    items = containing(ledger, token).select("item").distinct()
+    return fill_days(items, daily_mode(changes), lo, hi).select("item", "sale_date", "price")
 
 
 _CHANGES = """

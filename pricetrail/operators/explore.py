@@ -79,10 +79,10 @@ def item_day_counts(sales: DataFrame) -> DataFrame:
     )
 
 
-def item_price_summary(sales: DataFrame, granularity: str = "hour") -> DataFrame:
+def item_price_summary(sales: DataFrame) -> DataFrame:
     """Per item: sales, sale period, price range, distinct prices and the
     number of price changes in sale order (no exclusions)."""
-    flagged = flag_changes(sales, ("item",), granularity)
+    flagged = flag_changes(sales)
     changes = F.when(F.col("changed"), 1).otherwise(0) + F.when(
         F.col("price").isNull(), F.col("copies") - 1
     ).otherwise(0)
@@ -173,20 +173,15 @@ def day_price_pivot(
     item: str,
     tables: Sequence[int] = HOUSE_TABLES,
     payment: str = EXCLUDED_PAYMENT,
-    max_prices: int = 10_000,
 ) -> DataFrame:
     """Day by price count matrix of one item after the exclusions: one row
     per sale date, one ``bigint`` column per distinct price (ascending), zeros
-    in empty cells.  The price list is the only thing brought to the driver,
-    and its length is checked first; beyond ``max_prices`` use
-    :func:`day_price_counts`, the long form."""
+    in empty cells.  The price list is the only thing brought to the driver:
+    it names the columns.  :func:`day_price_counts` is the long form."""
     rows = excluding(sales.where(F.col("item") == F.lit(item)), tables, payment).where(
         F.col("sold_at").isNotNull() & is_price("price")
     )
-    found = rows.select("price").distinct().limit(max_prices + 1).collect()
-    if len(found) > max_prices:
-        raise ValueError(f"more than {max_prices} distinct prices; use day_price_counts")
-    values = sorted(r[0] for r in found)
+    values = sorted(r[0] for r in rows.select("price").distinct().collect())
     counts = rows.groupBy(sale_date("sold_at").alias("sale_date"), "price").agg(
         F.count(F.lit(1)).alias("n")
     )

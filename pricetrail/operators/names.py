@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.names import safe_file_name, simple_file_name, spelling_key
+from pricetrail.operators.components import connected_components
 from pricetrail.operators.explore import item_counts
 from pricetrail.operators.filters import containing
 
@@ -86,34 +87,6 @@ def _key_links(keys: DataFrame, min_length: int) -> DataFrame:
     return subs.unionByName(ins).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Least-label propagation over an undirected graph until nothing changes.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b``.  Returns
-    ``node`` and ``component`` (the least node of its component).  Each round
-    is checkpointed, so the lineage stays short however many rounds it takes.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = (
-            labels.join(best, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("moved"),
-            )
-            .checkpoint()
-        )
-        if nxt.where("moved").isEmpty():
-            return nxt.select("node", F.col("label").alias("component"))
-        labels = nxt.drop("moved")
-
-
 def spelling_clusters(sales: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
     """Clusters of names linked by equal spelling keys or, for keys of at
     least ``min_length`` characters, keys one edit apart, taken transitively.
@@ -122,9 +95,8 @@ def spelling_clusters(sales: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> D
     sharing a key never produce pairwise links.
     """
     names = name_keys(sales).where(F.length("key") > 0).checkpoint()
-    nodes = names.select(F.col("key").alias("node")).distinct()
-    comps = connected_components(_key_links(names, min_length), nodes)
-    members = names.join(comps.withColumnRenamed("node", "key"), "key")
+    linked = connected_components(_key_links(names, min_length)).withColumnRenamed("node", "key")
+    members = names.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
     sizes = members.groupBy("component").agg(
         F.min("item").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )

@@ -2,19 +2,12 @@
 
 Change detection needs, for every sale, the previous sale of the same item in
 time order.  A plain ``Window.partitionBy("item")`` would sort all sales of an
-item in a single task, and one item may hold a large share of the ledger.  The
-scan here splits each key into order-preserving *buckets* (hours of the sale
-time by default) and works in two levels:
+item in a single task, and one item may hold a large share of the ledger.
 
-1. A window over ``(key, bucket)`` gives every row its neighbours inside the
-   bucket, its position in the bucket and the bucket's first and last rows.
-2. A window over the bucket summaries, partitioned by the key alone, links each
-   bucket to the previous and next non-empty bucket and adds the running row
-   count.  Its size per key is bounded by the number of buckets (the time span
-   divided by the bucket width), not by the number of sales.
-
-The summary is joined back on ``(key, bucket)``; the big side is already
-partitioned that way by the first window, so only the small summary moves.
+Here the rows are first cut into ranges of (key, order) of about equal size.  A
+window within (key, range) gives every row its neighbours and position there;
+one summary row per key and range links the ranges of a key.  There are at most
+as many summaries as keys and ranges together, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -24,35 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.prices import epoch_day
+from pricetrail.settings import checkpoint_root
+
+RANGE = "_range"
 
-BUCKET_COLUMNS = ["_bk", "_bv"]
-# Rows without a sale time sort after all timed rows; they are bucketed by
-# ranges of line_id, the next ordering key, so they do not form one big group.
-UNTIMED_CHUNK = 1 << 20
-NULL_BUCKET = (1 << 62) - 1
 
+def cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``_range``, the number of the range of (keys, order) a row lies in.
 
-def time_buckets(
-    granularity: str = "hour", time_col: str = "sold_at", tie_col: str = "line_id"
-) -> dict[str, Column]:
-    """Order-preserving bucket columns for an order that starts with ``time_col``
-    (ascending, nulls last) followed by ``tie_col`` (ascending, nulls last)."""
-    t = F.col(time_col)
-    day = epoch_day(t).cast("long")
-    if granularity == "day":
-        value = day
-    elif granularity == "hour":
-        value = day * 24 + F.hour(t)
-    elif granularity == "minute":
-        value = (day * 24 + F.hour(t)) * 60 + F.minute(t)
-    else:
-        raise ValueError(f"unknown bucket granularity {granularity!r}")
-    untimed = F.coalesce(F.floor(F.col(tie_col) / F.lit(UNTIMED_CHUNK)), F.lit(NULL_BUCKET))
-    return {
-        "_bk": F.when(t.isNull(), F.lit(1)).otherwise(F.lit(0)),
-        "_bv": F.when(t.isNull(), untimed).otherwise(value).cast("long"),
-    }
+    The result is checkpointed, so every later step sees the same ranges.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.repartitionByRange(*keys, *order).select("*", F.spark_partition_id().alias(RANGE)).checkpoint()
 
 
 def ordered_scan(
@@ -60,14 +36,12 @@ def ordered_scan(
     keys: Sequence[str],
     order: Sequence[Column],
     carry: Sequence[str],
-    buckets: Sequence[str] = BUCKET_COLUMNS,
     weight: str | None = None,
 ) -> DataFrame:
     """Neighbours and positions of rows within ``keys`` in ``order``.
 
-    ``df`` must hold the ``buckets`` columns, non-null and consistent with
-    ``order`` (a bucket never precedes an earlier bucket's rows), and non-null
-    ``keys``.  Adds, for each row:
+    ``df`` comes from :func:`cut_into_ranges` with the same keys and order, or
+    is a part of its rows; ``keys`` must not be null.  Adds, for each row:
 
     * ``_prev_<c>`` / ``_next_<c>`` -- column ``c`` of the previous / next row
       of the same key, for every ``c`` in ``carry`` (null when none);
@@ -75,7 +49,7 @@ def ordered_scan(
     * ``_pos`` -- 1-based position of the row, each earlier row counting
       ``weight`` times (1 without a weight).
     """
-    part = [*keys, *buckets]
+    part = [*keys, RANGE]
     w = Window.partitionBy(*part).orderBy(*order)
     wt = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     base = [F.col(c) for c in df.columns]
@@ -83,92 +57,34 @@ def ordered_scan(
         *base,
         F.row_number().over(w).alias("_rn"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-        F.coalesce(
-            F.sum(wt).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
+        F.coalesce(F.sum(wt).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carry],
         *[F.lead(c).over(w).alias(f"_ln_{c}") for c in carry],
     )
-
     carried = F.struct(*[F.col(c) for c in carry])
-    first = F.col("_rn") == 1
+    first, last = F.col("_rn") == 1, F.col("_last")
     summary = (
-        local.where(first | F.col("_last"))
+        local.where(first | last)
         .groupBy(*part)
         .agg(
-            F.max(F.when(first, carried)).alias("_bfirst"),
-            F.max(F.when(F.col("_last"), carried)).alias("_blast"),
-            F.max(F.when(F.col("_last"), F.col("_before") + wt)).alias("_btotal"),
+            F.max(F.when(first, carried)).alias("_first_row"),
+            F.max(F.when(last, carried)).alias("_last_row"),
+            F.max(F.when(last, F.col("_before") + wt)).alias("_total"),
         )
     )
-    w2 = Window.partitionBy(*keys).orderBy(*[F.col(b).asc() for b in buckets])
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
     linked = summary.select(
         *[F.col(c).alias(f"_j{i}") for i, c in enumerate(part)],
-        F.lag("_blast").over(w2).alias("_prev_bucket"),
-        F.lead("_bfirst").over(w2).alias("_next_bucket"),
-        F.coalesce(
-            F.sum("_btotal").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.lag("_last_row").over(ranges).alias("_prev_range"),
+        F.lead("_first_row").over(ranges).alias("_next_range"),
+        F.coalesce(F.sum("_total").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    cond = [local[c] == linked[f"_j{i}"] for i, c in enumerate(part)]
-    joined = local.join(linked, cond, "inner")
-    last = F.col("_last")
+    joined = local.join(linked, [local[c] == linked[f"_j{i}"] for i, c in enumerate(part)])
     return joined.select(
         *base,
-        (~first | F.col("_prev_bucket").isNotNull()).alias("_has_prev"),
-        (~last | F.col("_next_bucket").isNotNull()).alias("_has_next"),
-        *[
-            F.when(first, F.col("_prev_bucket")[c]).otherwise(F.col(f"_lp_{c}")).alias(f"_prev_{c}")
-            for c in carry
-        ],
-        *[
-            F.when(last, F.col("_next_bucket")[c]).otherwise(F.col(f"_ln_{c}")).alias(f"_next_{c}")
-            for c in carry
-        ],
+        (~first | F.col("_prev_range").isNotNull()).alias("_has_prev"),
+        (~last | F.col("_next_range").isNotNull()).alias("_has_next"),
+        *[F.when(first, F.col("_prev_range")[c]).otherwise(F.col(f"_lp_{c}")).alias(f"_prev_{c}") for c in carry],
+        *[F.when(last, F.col("_next_range")[c]).otherwise(F.col(f"_ln_{c}")).alias(f"_next_{c}") for c in carry],
         (F.col("_offset") + F.col("_before") + 1).alias("_pos"),
     )
-
-
-# A (key, bucket) holding more rows than this is split further.
-HOT_BUCKET_ROWS = 1_000_000
-# Line ids per sub-bucket of a split bucket.
-SUB_CHUNK = 1 << 16
-SPLIT_BUCKET_COLUMNS = ["_bk", "_bv", "_bs", "_bl"]
-
-
-def split_hot_buckets(
-    rows: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = HOT_BUCKET_ROWS,
-    time_col: str = "sold_at",
-    tie_col: str = "line_id",
-) -> DataFrame:
-    """Add sub-bucket columns ``_bs`` and ``_bl`` that split crowded buckets.
-
-    Buckets of ``time_buckets`` holding more than ``hot_rows`` rows are cut
-    by the exact time of day and then by ranges of ``tie_col``; both follow
-    the sale order, so ``(_bk, _bv, _bs, _bl)`` is still an order-preserving
-    bucket and no bucket holds more than about ``SUB_CHUNK`` distinct lines.
-    Other buckets get zeros.  The crowded buckets are found with a map-side
-    combined count; each of them stands for ``hot_rows`` rows, so their list
-    is small next to the rows it is joined with.
-    """
-    part = [*keys, "_bk", "_bv"]
-    crowded = (
-        rows.groupBy(*part)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(*part, F.lit(True).alias("_hot"))
-    )
-    marked = rows.join(crowded, part, "left")
-    hot = F.coalesce(F.col("_hot"), F.lit(False))
-    t = F.col(time_col)
-    micros_of_day = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (
-        F.date_part(F.lit("SECOND"), t) * 1_000_000
-    ).cast("long")
-    chunk = F.coalesce(F.floor(F.col(tie_col) / F.lit(SUB_CHUNK)), F.lit(NULL_BUCKET))
-    return marked.select(
-        *[F.col(c) for c in rows.columns],
-        F.when(hot & t.isNotNull(), micros_of_day).otherwise(F.lit(0)).cast("long").alias("_bs"),
-        F.when(hot, chunk).otherwise(F.lit(0)).cast("long").alias("_bl"),
-    )

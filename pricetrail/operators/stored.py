@@ -12,7 +12,7 @@ from pricetrail.functions.prices import clean_price, price_differs, sale_date
 from pricetrail.operators.changes import change_events
 from pricetrail.operators.filters import containing
 from pricetrail.operators.history import history_from_changes, price_history, start_date
-from pricetrail.operators.scan import ordered_scan
+from pricetrail.operators.scan import cut_into_ranges, ordered_scan
 from pricetrail.settings import OPEN_END
 
 
@@ -24,7 +24,7 @@ def covering_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def _preference() -> Column:
+def preference() -> Column:
     """Among rows covering one day: latest ``valid_from``, then lowest price,
     a null price last."""
     return F.struct(
@@ -37,7 +37,7 @@ def price_on_day(history: DataFrame, day: dt.date | str) -> DataFrame:
     d = F.lit(day).cast("date")
     rows = covering_rows(history).where((F.col("valid_from") <= d) & (F.col("valid_to") >= d))
     best = rows.groupBy("item").agg(
-        F.max_by(F.struct("price", "valid_from", "valid_to"), _preference()).alias("b")
+        F.max_by(F.struct("price", "valid_from", "valid_to"), preference()).alias("b")
     )
     return best.select("item", "b.price", "b.valid_from", "b.valid_to")
 
@@ -58,7 +58,7 @@ def daily_prices(history: DataFrame, last_day: dt.date | str | Column) -> DataFr
         F.explode(F.sequence("valid_from", F.least("valid_to", last))).alias("price_date"),
     )
     best = days.groupBy("item", "price_date").agg(
-        F.max_by(F.struct("price", "valid_from"), _preference()).alias("b")
+        F.max_by(F.struct("price", "valid_from"), preference()).alias("b")
     )
     return best.select("item", "price_date", "b.price", "b.valid_from")
 
@@ -129,13 +129,9 @@ def history_checks(history: DataFrame, open_end: dt.date = OPEN_END) -> DataFram
         "valid_from",
         "valid_to",
         "price",
-        F.lit(0).cast("long").alias("_bk"),
-        F.floor(F.datediff("valid_from", F.lit("1970-01-01").cast("date")) / 32)
-        .cast("long")
-        .alias("_bv"),
     )
     order = [F.col("valid_from").asc(), F.col("valid_to").asc(), F.col("price").asc_nulls_first()]
-    scanned = ordered_scan(linked, ["item"], order, carry=["valid_to"])
+    scanned = ordered_scan(cut_into_ranges(linked, ["item"], order), ["item"], order, carry=["valid_to"])
     broken = scanned.where(
         F.col("_has_prev")
         & ~F.coalesce(
@@ -171,7 +167,6 @@ def upsert_history(
     cutoff: dt.date | str,
     open_end: dt.date = OPEN_END,
     cost: int = 0,
-    granularity: str = "hour",
 ) -> DataFrame:
     """Merge ledger sales after ``cutoff`` into a stored history.
 
@@ -199,9 +194,7 @@ def upsert_history(
     )
     stored_items = history.select("item").distinct().select("item", F.lit(True).alias("_stored"))
 
-    chained = change_events(
-        new_sales, ("item",), granularity, initial_price=open_price.withColumnRenamed("_open_price", "initial_price")
-    )
+    chained = change_events(new_sales, initial_price=open_price.withColumnRenamed("_open_price", "initial_price"))
     ledger_start = start_date(ledger)
     added = (
         chained.join(stored_items, "item", "left")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.names import bounded_file_name, safe_file_name, simple_file_name
+from pricetrail.functions.names import safe_file_name, simple_file_name
 from pricetrail.operators import daily as D
 from pricetrail.operators import explore as E
 from pricetrail.operators import history as H
@@ -25,8 +25,10 @@ from pricetrail.settings import (
     checkpoint_root,
     scratch_path,
 )
-from pricetrail.sources import read_ledger
-from pricetrail.sources.files import write_csv
+from pricetrail.sources import exports as X
+from pricetrail.sources import read_export_lines, read_ledger
+from pricetrail.sources.csv import csv_lines, number_lines
+from pricetrail.sources.files import with_name_folders, write_csv, write_csv_per_name
 
 def default_out(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a report job, under the shared
@@ -60,13 +62,8 @@ def write_history_reports(history: DataFrame, items: DataFrame, out_dir: str, to
       version order (part files follow that order).
     """
     rows = _report_rows(history)
-    per_item = rows.withColumn("item_file", bounded_file_name(safe_file_name("Item")))
-    write_csv(
-        per_item.repartition("item_file")
-        .sortWithinPartitions("item_file", "Item", "version")
-        .drop("version"),
-        f"{out_dir}/histories",
-        partition_by="item_file",
+    write_csv_per_name(
+        rows.withColumn("item_file", safe_file_name("Item")), f"{out_dir}/histories", "item_file", ["Item", "version"]
     )
     write_csv(
         items.orderBy("position").select(F.col("item").alias("Item")),
@@ -89,17 +86,54 @@ def price_history_reports(
     checkpoint_root(spark)
     out_dir = out_dir or default_out(spark, "price_history")
     ledger = read_ledger(spark, folder)
+    return _written_history(ledger, out_dir, token)
+
+
+def _written_history(ledger: DataFrame, out_dir: str, token: str) -> DataFrame:
     history = H.price_history(ledger, token).checkpoint()
-    items = E.matching_items(ledger, token)
-    write_history_reports(history, items, out_dir, token)
+    write_history_reports(history, E.matching_items(ledger, token), out_dir, token)
     return history
 
 
+def reports_from_lines(
+    lines: DataFrame, out_dir: str, token: str = DEFAULT_TOKEN, time_pattern: str | None = None
+) -> DataFrame:
+    """Build the token's price histories from raw CSV lines (export_file,
+    line_no, line) and write the report files of :func:`price_history_reports`.
+
+    Also written under ``out_dir``: the loaded sales with every column the
+    files carry (``sales``) and the lines that could not be loaded with their
+    reason (``quarantine``).  Sales of one second count in file and line order.
+    """
+    checkpoint_root(lines.sparkSession)
+    typed = X.typed_lines(lines, time_pattern).checkpoint()
+    rejected = typed.where(F.col("reason").isNotNull()).select("export_file", "line_no", "line", "reason")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    number_lines(X.sales_with_all_columns(typed)).write.mode("overwrite").parquet(f"{out_dir}/sales")
+    return _written_history(lines.sparkSession.read.parquet(f"{out_dir}/sales"), out_dir, token)
+
+
+def price_history_from_exports(
+    spark: SparkSession, folder: str, out_dir: str | None = None, token: str = DEFAULT_TOKEN, time_pattern: str | None = None
+) -> DataFrame:
+    """:func:`reports_from_lines` for the till exports in ``folder``."""
+    lines = read_export_lines(spark, folder)
+    return reports_from_lines(lines, out_dir or default_out(spark, "price_history_from_exports"), token, time_pattern)
+
+
+def price_history_from_csv(
+    spark: SparkSession, path: str, out_dir: str, token: str = DEFAULT_TOKEN, time_pattern: str | None = None
+) -> DataFrame:
+    """:func:`reports_from_lines` for a CSV file, folder or glob; fails when
+    there is none."""
+    return reports_from_lines(csv_lines(spark, path), out_dir, token, time_pattern)
+
+
 def write_change_logs(changes: DataFrame, out_dir: str) -> None:
     """One change-log CSV per item under ``out_dir/item_file=<simple name>/``,
     rows in version order."""
     rows = changes.select(
-        bounded_file_name(simple_file_name("item")).alias("item_file"),
+        simple_file_name("item").alias("item_file"),
         F.col("item").alias("Item"),
         F.col("sold_at").alias("Date"),
         F.col("price").alias("Price"),
@@ -107,13 +141,7 @@ def write_change_logs(changes: DataFrame, out_dir: str) -> None:
         F.lit(True).alias("Change_in_Price"),
         "version",
     )
-    write_csv(
-        rows.repartition("item_file").sortWithinPartitions("item_file", "Item", "version").drop(
-            "version"
-        ),
-        out_dir,
-        partition_by="item_file",
-    )
+    write_csv_per_name(rows, out_dir, "item_file", ["Item", "version"])
 
 
 def change_log_reports(
@@ -149,7 +177,7 @@ def item_price_report(
     ledger = read_ledger(spark, folder)
     changes = H.change_log(ledger, token, tables, payment).checkpoint()
     write_change_logs(changes, f"{out_dir}/change_logs")
-    return D.item_price_report(ledger, token, tables, payment)
+    return D.series_from_changes(ledger, token, changes)
 
 
 def matching_items_report(
@@ -168,22 +196,17 @@ def every_item_history_table(
     spark: SparkSession, folder: str, out_dir: str | None = None
 ) -> DataFrame:
     """Price history of every item, written as one Parquet table partitioned
-    by safe file name under ``out_dir/price_history`` (``file_part``; names
-    too long for a directory are shortened, the full name stays in
-    ``file_name``).  Returns the history."""
+    by safe file name under ``out_dir/price_history`` (``file_name``, which
+    goes on in ``file_name_2`` and so on after 60 characters).  Returns the
+    history."""
     checkpoint_root(spark)
     out_dir = out_dir or default_out(spark, "price_history_every_item")
     history = H.price_history(read_ledger(spark, folder), "").checkpoint()
-    (
-        history.withColumn("file_name", safe_file_name("item"))
-        .withColumn("file_part", bounded_file_name("file_name"))
-        # Range partitioning keeps each task to a few neighbouring items and
-        # splits a long history over several tasks (and files).
-        .repartitionByRange("file_part", "item", "version")
-        .write.mode("overwrite")
-        .partitionBy("file_part")
-        .parquet(f"{out_dir}/price_history")
-    )
+    rows, folders = with_name_folders(history.withColumn("file_name", safe_file_name("item")), "file_name")
+    # Range partitioning keeps each task to a few neighbouring items and splits
+    # a long history over several tasks (and files).
+    parts = rows.repartitionByRange(*folders, "item", "version").write.mode("overwrite")
+    parts.partitionBy(*folders).parquet(f"{out_dir}/price_history")
     return history
 
 
@@ -221,29 +244,13 @@ def ingest_exports(
     With ``strict_times`` the load fails if any sale time cannot be read.
     Returns the loaded rows.
     """
-    from pricetrail.sources import exports as X
-
     checkpoint_root(spark)
     out_dir = out_dir or default_out(spark, "ledger_ingest")
     lines = spark.read.parquet(lines_path or f"{folder.rstrip('/')}/till_export_lines.parquet")
     if strict_times and not X.unparsable_times(lines).isEmpty():
         raise ValueError("export lines hold unparsable sale times")
     typed = X.typed_lines(lines).checkpoint()
-    accepted = typed.where(F.col("reason").isNull()).select(
-        "export_file", "line_no", *X.LEDGER_FIELDS
-    )
-    rejected = typed.where(F.col("reason").isNotNull()).select(
-        "export_file", "line_no", "line", "reason"
-    )
-    for df, name in ((accepted, "typed_ledger"), (rejected, "quarantine")):
-        (
-            df.repartitionByRange("export_file", "line_no")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_file")
-            .parquet(f"{out_dir}/{name}")
-        )
-    return accepted
+    return X.write_loaded(typed, f"{out_dir}/typed_ledger", f"{out_dir}/quarantine")
 
 
 def upsert_history_table(
@@ -255,7 +262,8 @@ def upsert_history_table(
     history_path: str | None = None,
 ) -> DataFrame:
     """Merge ledger sales (``till_ledger`` in ``folder``) after ``cutoff``
-    into the stored history read from ``history_path`` (by default
+    into the stored history read from ``history_path`` (a Parquet table or a
+    versioned one such as this job writes; by default
     ``stored_price_history`` in ``folder``) and write the result as the next version of the
     versioned table at ``out_path``.  Returns the merged rows.
 
@@ -264,13 +272,12 @@ def upsert_history_table(
     """
     from pricetrail.operators.stored import upsert_history
     from pricetrail.settings import DEFAULT_CUTOFF
-    from pricetrail.sources.files import read_latest_version, write_new_version
+    from pricetrail.sources.files import latest_version_path, read_latest_version, write_new_version
 
     checkpoint_root(spark)
     out_path = out_path or default_out(spark, "price_history_upsert")
-    stored = spark.read.parquet(
-        history_path or f"{folder.rstrip('/')}/stored_price_history.parquet"
-    )
+    path = history_path or f"{folder.rstrip('/')}/stored_price_history.parquet"
+    stored = spark.read.parquet(latest_version_path(spark, path) or path)
     merged = upsert_history(
         stored, read_ledger(spark, folder), token, cutoff or DEFAULT_CUTOFF
     ).checkpoint()

@@ -5,61 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.sources.exports import (
-    null_cell,
-    parse_day,
-    parse_decimal,
-    parse_integral,
-    parse_time,
-)
+from pricetrail.operators.numbering import number_rows
+from pricetrail.settings import checkpoint_root
+from pricetrail.sources.exports import sales_with_all_columns, typed_lines
 
-# Header names of a sales file and the ledger columns they fill.
-HEADER_COLUMNS = {
-    "Date": "sold_at",
-    "Day_Date": "business_date",
-    "Item": "item",
-    "Price": "price",
-    "Table": "table_no",
-    "Payment": "payment",
-}
 
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files (a file, folder or glob) as export_file, line_no
+    and line.  ``line_no`` is 1 for a file's first line and grows from there; it
+    skips numbers where a large file is read in parts.  A missing path raises.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("export_file"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+    first = lines.groupBy("export_file").agg(F.min("line_no").alias("first"))
+    return lines.join(first, "export_file").select("export_file", (F.col("line_no") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def number_lines(sales: DataFrame) -> DataFrame:
+    """Add ``line_id``: the sales' order by file name and line number."""
+    return number_rows(sales, [F.col("export_file"), F.col("line_no")], "line_id")
 
-def read_sales_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Read sales CSV files (a file, folder or glob) into ledger columns.
 
-    Columns are bound by header name, in any order; other columns are
-    ignored and a missing one is null.  The usual missing-value tokens
-    (``NA``, ``N/A``, ``NaN``, ``null``, ...) become null.  ``Date`` is read as
-    ``yyyy-MM-dd HH:mm:ss`` (space or ``T``); other values become null, or
-    with ``strict`` make the read fail (checked with one pass over the times).
-    ``line_id`` numbers the rows in file order (increasing within each file
-    split, not consecutive).  A missing path raises.
+def read_sales_csv(
+    spark: SparkSession, path: str, strict: bool = False, time_pattern: str | None = None
+) -> DataFrame:
+    """Read sales CSV files into ledger columns.
+
+    Each file's columns are bound by its own header, in any order; columns
+    beside the six known ones are kept as text.  ``Date`` is read as
+    ``yyyy-MM-dd HH:mm:ss`` or in ``time_pattern``; other values become null,
+    or with ``strict`` make the read fail.  Lines that cannot be loaded are
+    left out (``typed_lines`` gives the reason).  ``line_id`` numbers the rows
+    in file and line order.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    cells = {
-        name: (null_cell(F.col(f"`{name}`")) if name in raw.columns else F.lit(None).cast("string"))
-        for name in HEADER_COLUMNS
-    }
-    typed = raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        parse_time(cells["Date"]).alias("sold_at"),
-        parse_day(cells["Day_Date"]).alias("business_date"),
-        cells["Item"].alias("item"),
-        parse_decimal(cells["Price"]).alias("price"),
-        parse_integral(cells["Table"]).alias("table_no"),
-        cells["Payment"].alias("payment"),
-        cells["Date"].alias("_date_text"),
-    )
+    checkpoint_root(spark)
+    typed = typed_lines(csv_lines(spark, path), time_pattern).checkpoint()
     if strict:
-        bad = typed.where(F.col("_date_text").isNotNull() & F.col("sold_at").isNull())
-        if not bad.isEmpty():
-            example = bad.select("_date_text").first()[0]
-            raise ValueError(f"unparsable sale time in {path}: {example!r}")
-    return typed.drop("_date_text")
+        bad = typed.where(F.col("c_Date").isNotNull() & F.col("sold_at").isNull()).select("c_Date").first()
+        if bad:
+            raise ValueError(f"unparsable sale time in {path}: {bad[0]!r}")
+    return number_lines(sales_with_all_columns(typed))

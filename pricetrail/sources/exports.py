@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.sources.files import write_per_file
+
 # Cells that mean "missing", compared after unquoting.
 NULL_TOKENS = [
     "",
@@ -46,7 +48,7 @@ LEDGER_FIELDS = ["sold_at", "business_date", "item", "price", "table_no", "payme
 
 def strip_line(col: str = "line") -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(col), "\r$", "")
+    return F.regexp_replace(F.col(col), "\r\\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -98,9 +100,11 @@ def null_cell(cell: Column) -> Column:
     )
 
 
-def parse_time(cell: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (space or ``T``) as ``timestamp_ntz``; anything
-    else, impossible dates included, is null."""
+def parse_time(cell: Column, pattern: str | None = None) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` (space or ``T``), or a time in Spark's datetime
+    ``pattern``, as ``timestamp_ntz``; anything else is null."""
+    if pattern:
+        return F.try_to_timestamp(cell, F.lit(pattern)).cast("timestamp_ntz")
     return F.when(
         cell.rlike(_TIME), F.regexp_replace(cell, "T", " ").try_cast("timestamp_ntz")
     )
@@ -128,7 +132,8 @@ def bind_lines(lines: DataFrame) -> DataFrame:
 
     Columns: export_file, line_no, line (carriage return removed), n_fields,
     n_header (null when the file has no header line), missing (a required
-    column is absent), and the raw cells ``c_<name>`` of the six columns.
+    column is absent), the raw cells ``c_<name>`` of the six columns and
+    ``more``, a map of the other columns' cells by header name.
 
     Headers are split with a quote-aware regular expression (there is one per
     file); data lines go through Spark's CSV parser, as wide as the widest
@@ -167,7 +172,16 @@ def bind_lines(lines: DataFrame) -> DataFrame:
         f"c_{c}": null_cell(F.when(pos[c] > 0, F.try_element_at("fields", pos[c].cast("int"))))
         for c in REQUIRED
     }
+    # The parser pads or cuts the fields to the widest header; a repeated
+    # header name counts once.
+    named = F.filter(
+        F.arrays_zip(F.array_distinct("header").alias("name"), F.transform(
+            F.array_distinct("header"), lambda name: null_cell(F.try_element_at("fields", F.array_position("header", name).cast("int")))
+        ).alias("cell")),
+        lambda pair: ~pair["name"].isin(*REQUIRED),
+    )
     return bound.select(
+        F.map_from_entries(named).alias("more"),
         "export_file",
         "line_no",
         "line",
@@ -178,14 +192,14 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """Bound lines with typed values and the reject ``reason`` (null when the
-    line loads)."""
+    line loads).  For ``time_pattern`` see :func:`parse_time`."""
     b = bind_lines(lines)
     day, price, table = F.col("c_Day_Date"), F.col("c_Price"), F.col("c_Table")
     typed = b.select(
         "*",
-        parse_time(F.col("c_Date")).alias("sold_at"),
+        parse_time(F.col("c_Date"), time_pattern).alias("sold_at"),
         parse_day(day).alias("business_date"),
         F.col("c_Item").alias("item"),
         parse_decimal(price).alias("price"),
@@ -216,6 +230,29 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return t.where(F.col("reason").isNotNull()).select("export_file", "line_no", "line", "reason")
 
 
+def write_loaded(typed: DataFrame, ledger_table: str, quarantine_table: str) -> DataFrame:
+    """Write ``typed`` lines to the two tables, both partitioned by export
+    file, and return the accepted ones.  What the same files loaded before is
+    replaced, in the table that no longer gets rows from them too."""
+    accepted = typed.where(F.col("reason").isNull()).select("export_file", "line_no", *LEDGER_FIELDS)
+    rejected = typed.where(F.col("reason").isNotNull()).select("export_file", "line_no", "line", "reason")
+    files = typed.select("export_file").distinct()
+    write_per_file(accepted, files, ledger_table, "export_file", "line_no")
+    write_per_file(rejected, files, quarantine_table, "export_file", "line_no")
+    return accepted
+
+
+def sales_with_all_columns(typed: DataFrame) -> DataFrame:
+    """Accepted lines with the ledger's columns and one string column for
+    every other column that any file carries (null in files without it)."""
+    accepted = typed.where(F.col("reason").isNull())
+    # Header names are few, however many lines there are.
+    names = [r[0] for r in accepted.select(F.explode(F.map_keys("more"))).distinct().collect()]
+    taken = {"export_file", "line_no", "line_id", *LEDGER_FIELDS}
+    more = [F.try_element_at("more", F.lit(n)).alias(n if n.lower() not in taken else f"{n}_") for n in sorted(names) if n]
+    return accepted.select("export_file", "line_no", *LEDGER_FIELDS, *more)
+
+
 def unparsable_times(lines: DataFrame) -> DataFrame:
     """Lines (with the right field count) whose Date cell is present but is
     not a valid ``yyyy-MM-dd HH:mm:ss`` time."""

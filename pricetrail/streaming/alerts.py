@@ -2,76 +2,53 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pricetrail.functions.prices import clean_price
+from pricetrail.functions.prices import clean_price, price_differs
+from pricetrail.operators.filters import containing
+from pricetrail.operators.scan import cut_into_ranges, ordered_scan
+from pricetrail.streaming.common import read_batches, start, write_batch
 
-ALERT_SCHEMA = (
-    "line_id long, item string, sold_at timestamp_ntz, previous_price double, price double"
-)
-
-
-def _build_alerter():
-    # Built in a closure so the function ships to Python workers by value.
-    def alert(key, batches, state):
-        (item,) = key
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        frame = pd.concat(parts, ignore_index=True).sort_values("line_id", kind="stable")
-        prices = frame["price"].to_numpy(dtype="float64")
-        if state.exists:
-            has_last, last = state.get
-        else:
-            has_last, last = False, None
-        prev = np.empty(len(prices))
-        prev[0] = np.nan if last is None else last
-        prev[1:] = prices[:-1]
-        has_prev = np.ones(len(prices), dtype=bool)
-        has_prev[0] = has_last
-        # A missing price (NaN here) differs from every price, itself included.
-        differs = np.isnan(prices) | np.isnan(prev) | (prices != prev)
-        hit = has_prev & differs
-        state.update((True, None if np.isnan(prices[-1]) else float(prices[-1])))
-        out = frame.loc[hit, ["line_id", "sold_at"]].copy()
-        out["item"] = item
-        out["previous_price"] = np.where(np.isnan(prev[hit]), None, prev[hit])
-        out["price"] = np.where(np.isnan(prices[hit]), None, prices[hit])
-        yield out[["line_id", "item", "sold_at", "previous_price", "price"]]
-
-    return alert
+ALERTS = "line_id long, item string, sold_at timestamp_ntz, previous_price double, price double"
+LAST_PRICES = "item string, last struct<price: double>"
 
 
 def price_change_alerts_stream(
-    rows: DataFrame, token: str, output: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame, token: str, output: str, last_prices: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append an alert to ``output`` whenever an item containing ``token`` is
-    rung up at a price different from its previous arrival (line_id order).
+    """Add an alert to ``output`` whenever an item containing ``token`` is rung
+    up at a price different from its previous arrival (line_id order).
 
-    Each item's last price is kept in the state store across micro-batches and
-    restarts; within a batch an item's new rows are compared in line_id order.
-    Alerts go to an append-only file sink and are never retracted.
+    A missing price differs from every price, itself included.  Each batch
+    leaves its items' last prices in ``last_prices``, with which the next
+    batch's first sales are compared.  An item's new sales are scanned in
+    ranges, so a best seller is spread over tasks.
     """
-    token_rows = rows.where(F.col("item").isNotNull() & F.col("item").contains(F.lit(token))).select(
-        "line_id", "item", "sold_at", clean_price("price").alias("price")
-    )
-    alerts = token_rows.groupBy("item").applyInPandasWithState(
-        _build_alerter(),
-        outputStructType=ALERT_SCHEMA,
-        stateStructType="has_last boolean, last_price double",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        alerts.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        order = [F.col("line_id").asc_nulls_last(), F.col("price").asc_nulls_last()]
+        sales = containing(batch, token).select("line_id", "item", "sold_at", clean_price("price").alias("price"))
+        scanned = ordered_scan(cut_into_ranges(sales, ["item"], order), ["item"], order, carry=["price"]).checkpoint()
+        last = scanned.where(~F.col("_has_next")).select("item", F.struct("price").alias("last"))
+        write_batch(last, last_prices, batch_id)
+        earlier = (
+            read_batches(batch.sparkSession, last_prices, LAST_PRICES)
+            .where(F.col("batch") < batch_id)
+            .groupBy("item")
+            .agg(F.max_by("last", "batch").alias("before"))
+        )
+        first = scanned.where(~F.col("_has_prev")).join(earlier, "item").withColumn("_prev_price", F.col("before.price"))
+        compared = scanned.where("_has_prev").unionByName(first.drop("before"))
+        alerts = compared.where(price_differs(F.col("price"), F.col("_prev_price")))
+        write_batch(
+            alerts.select("line_id", "item", "sold_at", F.col("_prev_price").alias("previous_price"), "price"), output, batch_id
+        )
+
+    return start(rows, checkpoint, compare, available_now)
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts so far."""
+    return read_batches(spark, output, ALERTS).drop("batch")

@@ -1,67 +1,43 @@
-"""Running sales counts per item, and per business day and item with a close."""
+"""Running sales counts per item, and per business day and item with a close.
 
-from __future__ import annotations
+A micro-batch stores its own counts; reading a table adds them up.  So rows
+count whatever order they arrive in, and a late batch touches nothing but its
+own folder.
+"""
 
-import datetime as dt
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pricetrail.functions.prices import epoch_seconds
-from pricetrail.streaming.common import upsert_partitions, upsert_version
+from pricetrail.streaming.common import read_batches, start, write_batch
 
-DAY_COUNT_SCHEMA = "business_date date, item string, sales long, closed boolean"
+CLOSE_DAYS = 3
+ITEM_COUNTS = "item string, sales long"
+DAY_COUNTS = "business_date date, item string, sales long, arrived timestamp_ntz"
 
 
-def item_counts_stream(
-    rows: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep ``table`` (keyed by item) holding the number of rows per non-null
-    item.  The counts live in Spark's state store, and each micro-batch
-    upserts the items it changed."""
-    counts = rows.where(F.col("item").isNotNull()).groupBy("item").agg(
-        F.count(F.lit(1)).alias("sales")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: upsert_version(df, bid, table, ["item"]))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def _build_day_counter():
-    # Built in a closure so the function ships to Python workers by value.
-    def count_day(key, batches, state):
-        day, item = key
-        n = sum(len(b) for b in batches)
-        if state.hasTimedOut:
-            (total,) = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {"business_date": [day], "item": [item], "sales": [total], "closed": [True]}
-            )
-            return
-        total = (state.get[0] if state.exists else 0) + n
-        state.update((total,))
-        close = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=3)
-        state.setTimeoutTimestamp(int(close.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
-        yield pd.DataFrame(
-            {"business_date": [day], "item": [item], "sales": [total], "closed": [False]}
-        )
-
-    return count_day
-
-
-def on_time(close_days: int = 3):
+def item_counts_stream(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep counting the rows of each non-null item in ``table``."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        named = batch.where(F.col("item").isNotNull())
+        write_batch(named.groupBy("item").agg(F.count(F.lit(1)).alias("sales")), table, batch_id)
+
+    return start(rows, checkpoint, count, available_now)
+
+
+def read_item_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The sales of each item so far."""
+    return read_batches(spark, table, ITEM_COUNTS).groupBy("item").agg(F.sum("sales").alias("sales"))
+
+
+def on_time(close_days: int = CLOSE_DAYS) -> Column:
     """A row is on time when its business date is known and it was exported
     before that date plus ``close_days`` at 00:00."""
     close = F.date_add("business_date", close_days).cast("timestamp_ntz")
-    return F.col("business_date").isNotNull() & (F.col("exported_at") < close)
+    return F.coalesce(F.col("exported_at") < close, F.lit(False))
 
 
 def daily_item_counts_stream(
@@ -69,69 +45,24 @@ def daily_item_counts_stream(
     table: str,
     late_table: str,
     checkpoint: str,
-    close_days: int = 3,
+    close_days: int = CLOSE_DAYS,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Count on-time rows per business day and item (a null item is its own
-    group), closing each day ``close_days`` after it starts by export time.
-
-    Rows that miss the close go to ``late_table`` (an append-only file sink).
-    The counts are kept per (day, item) in the state store and upserted into
-    ``table`` (partitioned by business month) each micro-batch with a
-    ``closed`` flag, rewriting only the months the batch touched; once the
-    export-time watermark passes a day's close, its count is written as final
-    and its state is dropped, so state holds only open days and closed days
-    are never rewritten.
-    """
-    late = rows.where(~on_time(close_days))
-    late_q = (
-        late.writeStream.format("parquet")
-        .option("path", late_table)
-        .option("checkpointLocation", f"{checkpoint}/late")
-    )
-    late_q = late_q.trigger(availableNow=True) if available_now else late_q
-    late_query = late_q.start()
-
-    timed = (
-        rows.where(on_time(close_days))
-        # Event time from the export time's calendar fields, so the watermark
-        # and the close below agree whatever the session time zone is.
-        .select(
-            "business_date",
-            "item",
-            F.timestamp_seconds(epoch_seconds("exported_at")).alias("arrived"),
-        )
-        .withWatermark("arrived", "0 seconds")
-    )
-    counted = timed.groupBy("business_date", "item").applyInPandasWithState(
-        _build_day_counter(),
-        outputStructType=DAY_COUNT_SCHEMA,
-        stateStructType="sales long",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(
-            lambda df, bid: upsert_partitions(
-                _last_per_key(df), table, ["business_date", "item"], "business_month"
-            )
-        )
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return late_query, writer.start()
-
-
-def _last_per_key(df: DataFrame) -> DataFrame:
-    """One row per (day, item) of a micro-batch's output, preferring the
-    closing row."""
-    return df.groupBy("business_date", "item").agg(
-        F.max_by(F.struct("sales", "closed"), F.col("closed")).alias("v")
-    ).select(
-        "business_date",
-        "item",
-        "v.sales",
-        "v.closed",
-        F.trunc("business_date", "month").alias("business_month"),
-    )
+    group) in ``table``; other rows go to ``late_table`` as they are."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(on_time(close_days)).groupBy("business_date", "item")
+        write_batch(kept.agg(F.count(F.lit(1)).alias("sales"), F.max("exported_at").alias("arrived")), table, batch_id)
+        write_batch(batch.where(~on_time(close_days)), late_table, batch_id)
+
+    return start(rows, checkpoint, count, available_now)
+
+
+def read_daily_counts(spark: SparkSession, table: str, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Sales per business day and item so far.  A day is ``closed`` once an
+    on-time row of any day has arrived after its close."""
+    stored = read_batches(spark, table, DAY_COUNTS)
+    latest = stored.agg(F.max("arrived")).scalar()
+    close = F.date_add("business_date", close_days).cast("timestamp_ntz")
+    return stored.groupBy("business_date", "item").agg(F.sum("sales").alias("sales")).withColumn("closed", latest >= close)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricetrail.operators import daily, explore, filters, history, names, quality, stored
+from pricetrail.operators import daily, explore, filters, history, list_prices, names, quality, revenue, stored
 from pricetrail.plans import checks, drilldowns, histories
 from pricetrail.plans import stored as stored_jobs
 from pricetrail.sources import exports
@@ -43,6 +43,11 @@ CASES = {
     "history_drift": (stored_jobs.history_drift, stored.HISTORY_DRIFT_SQL),
     "stored_history_checks": (stored_jobs.stored_history_checks, stored.STORED_HISTORY_CHECKS_SQL),
     "open_price_staleness": (stored_jobs.open_price_staleness, stored.OPEN_PRICE_STALENESS_SQL),
+    "stored_history_repair": (stored_jobs.stored_history_repair, list_prices.STORED_HISTORY_REPAIR_SQL),
+    "price_change_impact": (stored_jobs.price_change_impact, list_prices.PRICE_CHANGE_IMPACT_SQL),
+    "price_leakage": (stored_jobs.price_leakage, revenue.PRICE_LEAKAGE_SQL),
+    "daily_item_revenue": (stored_jobs.daily_item_revenue, revenue.DAILY_ITEM_REVENUE_SQL),
+    "price_series_per_receipt": (stored_jobs.price_series_per_receipt, revenue.PRICE_SERIES_PER_RECEIPT_SQL),
     "ledger_profile": (checks.ledger_profile, quality.LEDGER_PROFILE_SQL),
     "ledger_dedup": (checks.ledger_dedup, quality.LEDGER_DEDUP_SQL),
     "business_date_mismatch": (checks.business_date_mismatch, quality.BUSINESS_DATE_MISMATCH_SQL),

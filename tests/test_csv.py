@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from pricetrail.operators import history
+from pricetrail.plans.reports import price_history_from_csv
 from pricetrail.sources.csv import read_sales_csv
 
 TEXT = (
@@ -41,3 +42,24 @@ def test_strict_times_and_missing_path(spark):
         read_sales_csv(spark, write(TEXT), strict=True)
     with pytest.raises(Exception):
         read_sales_csv(spark, "/nonexistent/sales.csv").count()
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    folder = write(TEXT)
+    with open(os.path.join(folder, "other.csv"), "w", encoding="utf-8") as f:
+        f.write("Table,Price,Item,Waiter,Day_Date,Payment,Date\n7,12.5,Elm Btl,Kim,2024-03-05,Cash,05.03.2024 20:15\n")
+    df = read_sales_csv(spark, folder, time_pattern="dd.MM.yyyy HH:mm")
+    rows = {r.item: r for r in df.where("item <> 'Oak Btl'").collect()}
+    elm, oak = rows["Elm Btl"], rows["Oak, Old Btl"]
+    assert (elm.table_no, elm.price, elm.sold_at, elm.Waiter, elm.Extra) == (7, 12.5, dt.datetime(2024, 3, 5, 20, 15), "Kim", None)
+    assert (oak.table_no, oak.price, oak.Extra, oak.Waiter) == (5, 80.0, "x", None)
+
+
+def test_reports_straight_from_csv_files(spark):
+    out = tempfile.mkdtemp(prefix="from-csv-")
+    history = price_history_from_csv(spark, write(TEXT + "short line\n"), out, "Btl")
+    assert history.count() == 3
+    assert {"histories", "Btl_Items.csv", "Btl_Combined_Price_History.csv", "sales", "quarantine"} <= set(os.listdir(out))
+    assert spark.read.parquet(f"{out}/quarantine").select("reason").first()[0] == "field_count"
+    with pytest.raises(Exception):
+        price_history_from_csv(spark, "/nonexistent/sales.csv", out)

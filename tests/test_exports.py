@@ -54,3 +54,8 @@ def test_edge_cases(spark):
     assert sorted((r[1], r[2]) for r in bad_times) == [(5, "NaT"), (10, "2024-02-30 10:00:00")]
     item = [r for r in ok if r[1] == 2][0]
     assert item[4] == 'Oak, "Old" Btl '
+
+
+def test_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",), ("d\n\r",)], "line string")
+    assert [r[0] for r in lines.select(X.strip_line()).collect()] == ["a\r", "b", "c", "d\n"]

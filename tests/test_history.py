@@ -128,16 +128,6 @@ def test_token_matching_nothing_gives_no_rows(spark):
     assert history.price_history(ledger(spark, SMALL), "Zzz").count() == 0
 
 
-@pytest.mark.parametrize("granularity,hot_rows", [("day", None), ("minute", None), ("day", 3), ("hour", 1)])
-def test_bucket_width_does_not_change_the_result(spark, folder_odd, granularity, hot_rows):
-    from pricetrail.sources import read_ledger
-
-    led = read_ledger(spark, folder_odd)
-    base = history.price_history(led, "Btl")
-    other = history.price_history(led, "Btl", granularity=granularity, hot_rows=hot_rows)
-    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
-
-
 def test_result_does_not_depend_on_input_partitioning(spark, folder_odd):
     from pricetrail.sources import read_ledger
 
@@ -147,13 +137,28 @@ def test_result_does_not_depend_on_input_partitioning(spark, folder_odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_split_buckets_keep_positions(spark, folder_odd):
+@pytest.mark.parametrize("parts", ["1", "40"])
+def test_result_does_not_depend_on_the_number_of_ranges(spark, folder_odd, parts):
     from pricetrail.sources import read_ledger
 
     led = read_ledger(spark, folder_odd).where(F.col("item").contains("Btl"))
-    base = changes.sales_in_order(led)
-    split = changes.sales_in_order(led, hot_rows=1)
-    assert base.exceptAll(split).count() == 0 and split.exceptAll(base).count() == 0
+    base, runs = changes.sales_in_order(led), history.price_history(led, "Btl")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small ranges are merged
+    try:
+        for one, other in ((base, changes.sales_in_order(led)), (runs, history.price_history(led, "Btl"))):
+            assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_a_line_loaded_very_often_keeps_all_its_copies(spark, monkeypatch):
+    monkeypatch.setattr(changes, "COPIES_AT_ONCE", 7)
+    rows = spark.createDataFrame([("a", 20), ("b", 1), ("c", 7), ("d", 8)], "item string, copies long")
+    found = changes.repeated(rows, "copies", "k").groupBy("item").agg(F.count("k"), F.min("k"), F.max("k"), F.countDistinct("k")).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 20, 0, 19, 20), ("b", 1, 0, 0, 1), ("c", 7, 0, 6, 7), ("d", 8, 0, 7, 8)]
 
 
 def test_combined_runs_keep_duplicates(spark):

@@ -12,9 +12,9 @@ def test_file_names(spark):
     # Made-up item names covering punctuation, accents (composed and
     # decomposed) and a tab.
     cases = [
-        ("J&B Rare Btl", "JB_Rare_Btl.csv", "J&B_Rare_Btl.csv"),
-        ("Beefeater / Btl", "Beefeater__Btl.csv", "Beefeater_/_Btl.csv"),
-        ("Peroni Btl.", "Peroni_Btl..csv", "Peroni_Btl..csv"),
+        ("Q&K Amber Btl", "QK_Amber_Btl.csv", "Q&K_Amber_Btl.csv"),
+        ("Thornhill / Btl", "Thornhill__Btl.csv", "Thornhill_/_Btl.csv"),
+        ("Valdora Btl.", "Valdora_Btl..csv", "Valdora_Btl..csv"),
         ("Rosé Btl", "Rosé_Btl.csv", "Rosé_Btl.csv"),
         ("Rosé Btl", "Rose_Btl.csv", "Rosé_Btl.csv"),
         ("A&B / Btl", "AB__Btl.csv", "A&B_/_Btl.csv"),

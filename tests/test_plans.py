@@ -2,7 +2,8 @@
 
 import re
 
-from pricetrail.operators import explore, history
+from pricetrail.operators import changes, explore
+from pricetrail.operators.filters import containing
 from pricetrail.sources import read_ledger
 
 
@@ -10,32 +11,21 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_scan_is_pruned_and_filtered(spark, folder_odd):
-    text = plan_text(history.price_history(read_ledger(spark, folder_odd), "Btl"))
-    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
-    token_scans = [s for s in scans if "StringContains(item,Btl)" in s]
-    assert token_scans, scans
-    for s in token_scans:
-        schema = re.search(r"ReadSchema: struct<([^>]*)>", s).group(1)
-        assert set(f.split(":")[0] for f in schema.split(",")) <= {"item", "sold_at", "line_id", "price"}
+def test_sales_scan_is_pruned_and_filtered(spark, folder_odd):
+    text = plan_text(changes.collapse_copies(containing(read_ledger(spark, folder_odd), "Btl")))
+    (scan,) = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert "StringContains(item,Btl)" in scan
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
+    assert {f.split(":")[0] for f in schema.split(",")} == {"item", "sold_at", "line_id", "price"}
 
 
-def test_no_window_over_a_whole_item(spark, folder_odd):
-    df = history.price_history(read_ledger(spark, folder_odd), "Btl")
-    windows = [line for line in plan_text(df).splitlines() if re.search(r"\bWindow \[", line)]
-    assert windows
-    # Every window either partitions by the hour bucket or runs over the
-    # per-bucket summaries, ordered by bucket.
-    for w in windows:
-        assert "_bk" in w and "_bv" in w, w
+def test_windows_run_within_ranges_or_over_their_summaries(spark, folder_odd):
+    text = plan_text(changes.flag_changes(read_ledger(spark, folder_odd)))
+    windows = [line for line in text.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows and all("_range" in w for w in windows)
 
 
-def test_no_single_partition_exchange_over_rows(spark, folder_odd):
+def test_rows_are_never_gathered_into_one_partition(spark, folder_odd):
     led = read_ledger(spark, folder_odd)
-    for df in (history.price_history(led, "Btl"), explore.item_day_counts(led), explore.top_items_per_day(led)):
-        text = plan_text(df)
-        for line in text.splitlines():
-            if "Exchange SinglePartition" in line:
-                # Only the scalar start-date subquery gathers into one
-                # partition, after a partial aggregate (one row per task).
-                assert "partial_min" in text
+    for df in (changes.flag_changes(led), explore.item_day_counts(led), explore.top_items_per_day(led)):
+        assert "Exchange SinglePartition" not in plan_text(df)

@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pricetrail.functions.names import joined_pieces, safe_file_name
 from pricetrail.plans import reports
-from pricetrail.sources.files import read_csv, read_latest_version
+from pricetrail.sources.files import read_csv, read_latest_version, write_csv_per_name
 from tests.conftest import data_dir
 
 REPORT = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string"
@@ -17,11 +18,16 @@ def test_price_history_reports_read_back(spark):
     folder = f"{data_dir()}/odd"
     out = tempfile.mkdtemp(prefix="reports-")
     history = reports.price_history_reports(spark, folder, out, "Btl")
-    per_item = read_csv(spark, f"{out}/histories", REPORT + ", item_file string")
+    # Names are written whole, the longest in nested folders; items that share
+    # a file name share the file.
+    folders = glob.glob(f"{out}/histories/**/part-*.csv", recursive=True)
+    depth = folders[0].count("item_file")
+    pieces = ["item_file", *[f"item_file_{i}" for i in range(2, depth + 1)]]
+    per_item = read_csv(spark, f"{out}/histories", REPORT + "".join(f", {p} string" for p in pieces))
     assert per_item.count() == history.count()
-    # One file per folder; items sharing a file name share the folder.
-    for d in glob.glob(f"{out}/histories/item_file=*"):
-        assert len(glob.glob(f"{d}/part-*.csv")) == 1
+    names = {r[0] for r in per_item.select(joined_pieces(*pieces)).collect()}
+    assert names == {r[0] for r in history.select(safe_file_name("item")).collect()}
+    assert len(folders) == len(names) and max(map(len, names)) > 200
     combined = read_csv(spark, f"{out}/Btl_Combined_Price_History.csv", REPORT)
     back = combined.select("Item", "Price", "ValidFrom", "ValidTo")
     want = history.select("item", "price", "valid_from", "valid_to")
@@ -45,12 +51,50 @@ def test_price_history_reports_read_back(spark):
 def test_change_logs_in_their_own_folder(spark):
     out = tempfile.mkdtemp(prefix="changes-")
     changes = reports.change_log_reports(spark, f"{data_dir()}/odd", out, "Btl")
-    schema = "Item string, Date timestamp_ntz, Price double, Sale_Date date, Change_in_Price boolean, item_file string"
+    schema = "Item string, Date timestamp_ntz, Price double, Sale_Date date, Change_in_Price boolean"
     back = read_csv(spark, f"{out}/change_logs", schema)
     assert back.count() == changes.count()
     assert os.listdir(out) == ["change_logs"]
 
 
+def test_a_name_of_slashes_is_written_whole(spark):
+    name = "a/b" * 60 + "é" * 90 + ".csv"
+    out = tempfile.mkdtemp(prefix="names-") + "/logs"
+    rows = spark.createDataFrame([(name, 1), (name, 2), ("_.csv", 3)], "file string, n int")
+    write_csv_per_name(rows, out, "file", ["n"])
+    pieces = ["file", *[f"file_{i}" for i in range(2, 6)]]
+    back = read_csv(spark, out, "n int" + "".join(f", {p} string" for p in pieces)).select(joined_pieces(*pieces), "n")
+    assert sorted(tuple(r) for r in back.collect()) == [("_.csv", 3), (name, 1), (name, 2)]
+
+
+def test_upsert_goes_on_from_its_own_table(spark):
+    folder = f"{data_dir()}/odd"
+    out = tempfile.mkdtemp(prefix="upsert-")
+    reports.upsert_history_table(spark, folder, f"{out}/own", cutoff="2023-06-30")
+    reports.upsert_history_table(spark, folder, f"{out}/own", cutoff="2023-06-30")
+    read_latest_version(spark, f"{out}/own").write.parquet(f"{out}/copy")
+    one = reports.upsert_history_table(spark, folder, f"{out}/one", cutoff="2024-06-30", history_path=f"{out}/own")
+    other = reports.upsert_history_table(spark, folder, f"{out}/other", cutoff="2024-06-30", history_path=f"{out}/copy")
+    assert one.count() > 0 and one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def test_a_corrected_export_replaces_all_it_loaded(spark):
+    head = "Date,Day_Date,Item,Price,Table,Payment"
+    good, bad = "2024-01-02 10:00:00,2024-01-02,Oak Btl,5,1,Cash", "too short"
+    out = tempfile.mkdtemp(prefix="corrected-")
+
+    def load(**files):  # made-up export lines
+        rows = [(f"{name} x.csv", i + 1, line) for name, lines in files.items() for i, line in enumerate([head, *lines])]
+        path = tempfile.mkdtemp(prefix="lines-") + "/lines"
+        spark.createDataFrame(rows, "export_file string, line_no int, line string").write.parquet(path)
+        reports.ingest_exports(spark, "", out, lines_path=path)
+        return [sorted(r[0] for r in spark.read.parquet(f"{out}/{t}").select("export_file").collect()) for t in ("typed_ledger", "quarantine")]
+
+    assert load(a=[good, bad], b=[good, bad]) == [["a x.csv", "b x.csv"], ["a x.csv", "b x.csv"]]
+    assert load(a=[good, good]) == [["a x.csv", "a x.csv", "b x.csv"], ["b x.csv"]]
+    assert load(a=[bad]) == [["b x.csv"], ["a x.csv", "b x.csv"]]
+
+
 def test_upsert_versions_and_rerun(spark):
     folder = f"{data_dir()}/odd"
     out = tempfile.mkdtemp(prefix="upsert-") + "/stored"
