@@ -1,5 +1,4 @@
 """Structured Streaming jobs that keep reports current as ledger rows or
 export files arrive.  Every job keeps its progress in a checkpoint folder, so
-a restart resumes where it stopped; outputs are either append-only file sinks
-(exactly once) or tables rewritten per micro-batch as a new version keyed by
-the batch id, so a replayed batch rewrites the same version."""
+a restart resumes where it stopped; a replayed micro-batch replaces what it
+wrote before."""
