@@ -21,6 +21,7 @@ from pricetrail.settings import checkpoint_root
 
 OPEN = "<*>"
 WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
+ODD_SPACE = r"\s\s|[^\S ]"
 DEPTH = 4  # leading words that choose the leaf
 ALIKE = 0.7  # share of a template's fixed places in which a line must agree
 LEAST_REPEATED_WORDS = 100  # words of a line times the documents that hold it
@@ -39,7 +40,7 @@ class Templates:
 
     def add(self, line: str) -> int:
         """The number of the template that ``line`` joins or starts."""
-        found = line.split()
+        found = line.split(" ")
         for word in found:
             if word not in self.words:
                 self.words[word] = len(self.names)
@@ -102,16 +103,17 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
     and line number is not listed.  Blank lines never are.
     """
     checkpoint_root(docs.sparkSession)
-    masked = F.trim(F.regexp_replace(F.regexp_replace("line", WORD_WITH_DIGIT, OPEN), r"\s+", " "))
+    # The costly patterns run only on lines that need them.
+    spaced = F.trim(F.when(F.col("line").rlike(ODD_SPACE), F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WORD_WITH_DIGIT, OPEN)).otherwise(F.col("line"))
+    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
+        .select("doc_id", "line_no", spaced.alias("line"))
         .select("doc_id", "line_no", masked.alias("line"))
-        .where("line != ''")
-        .select("*", F.split("line", " ").alias("words"))
-        .select(
-            "doc_id", "line_no", "line", F.size("words").alias("n_words"),
-            F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"), F.xxhash64("line").alias("key"),
-        )
+        .select("*", n_words.alias("n_words"), F.xxhash64("line").alias("key"))
+        .withColumn("leaf", F.xxhash64("n_words", F.substring_index("line", " ", DEPTH)))
     )
     places = lines.drop("line").checkpoint()
     # Leaves that cannot hold a recurring template need no templates.

@@ -10,12 +10,15 @@ def words(rng, n):
 def test_recurring_templates_go_and_other_lines_stay(spark, tmp_path):
     rng = random.Random(8)
     passage = words(rng, 60)
+    other = words(rng, 60).replace(" ", "\u00a0", 3).replace(" ", "\t", 1)  # a no-break space separates no words
     own = {i: [words(rng, rng.randint(1, 80)) for _ in range(4)] for i in range(60)}
     docs = {}
     for i, lines in own.items():
         more = [f"Served at {i}:{i:02d} by host h{i} in {i * 7} ms with no errors today"]
         if i in (20, 21):
             more.append(passage)
+        if i in (50, 51):
+            more.append(other)
         if i in (30, 40):
             more.append(words(random.Random(1), 10))  # short, in two documents only
         docs[i] = "\n".join([lines[0], *more, *lines[1:], ""])
@@ -24,7 +27,7 @@ def test_recurring_templates_go_and_other_lines_stay(spark, tmp_path):
     found = {r.doc_id: r for r in document_lines(spark, str(tmp_path)).collect()}
     for i, text in docs.items():
         lines = text.split("\n") if text is not None else []
-        kept = [x for x in lines if not (x.startswith("Served") and i > 0) and not (x == passage and i > 20)]
+        kept = [x for x in lines if not (x.startswith("Served") and i > 0) and not (x == passage and i > 20) and not (x == other and i > 50)]
         assert found[i].text == (None if text is None else "\n".join(kept)), i
         assert found[i].dropped_lines == len(lines) - len(kept)
 
