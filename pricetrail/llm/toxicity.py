@@ -25,6 +25,7 @@ QUOTES = "\"'«»„“”‘’"
 #: Words that report or discuss a term instead of using it.
 REPORTING = {"said", "says", "called", "wrote", "quote", "quoted", "word", "term", "means", "meaning", "slur"}
 WINDOW = 5
+FAR = 9  # stands for any distance over one edit
 TOXIC_FROM = 0.7
 LEAST_TIE = 18  # log-likelihood ratio from which a term's tie to toxic texts is no chance
 
@@ -39,6 +40,8 @@ class LevenshteinTrie:
 
     def __init__(self, terms: Iterable[str], shortest: int = 5):
         self.shortest = shortest
+        terms = list(terms)
+        self.longest = max(map(len, terms), default=0)
         self.root: dict = {}
         self.halves: dict[tuple[int, int], tuple[set[str], set[str]]] = {}
         for term in terms:
@@ -46,40 +49,46 @@ class LevenshteinTrie:
             for char in term:
                 node = node.setdefault(char, {})
             node[""] = term
-            half = len(term) // 2
+            exact = len(term) < shortest
+            half = len(term) if exact else len(term) // 2
             heads, tails = self.halves.setdefault((half, len(term)), (set(), set()))
             heads.add(term[:half])
-            tails.add(term[half + 1 :])
+            if not exact:
+                tails.add(term[half + 1 :])
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The nearest term and its distance (0 or 1), or None."""
         # One edit leaves what is before the middle letter or what is after it
         # as it was, the latter at most one place away.
         for (half, size), (heads, tails) in self.halves.items():
-            if word[:half] in heads or any(word[half + 1 + i : size + i] in tails for i in (-1, 0, 1)):
+            if word[:half] in heads or tails and any(word[half + 1 + i : size + i] in tails for i in (-1, 0, 1)):
                 return self._walk(word)
         return None
 
     def _walk(self, word: str) -> tuple[str, int] | None:
         best: tuple[str, int] | None = None
-        # A state: trie node, its last letter, and the edit distances between
-        # the path so far (and the path before) and each beginning of the word.
-        states: list[tuple] = [(self.root, "", list(range(len(word) + 1)), None)]
+        word = word[: self.longest + 1]
+        # A state: trie node, its depth and last letter, and the edit distances
+        # between the path so far (and the path before) and each beginning of
+        # the word.  Beginnings two letters longer or shorter are too far.
+        states: list[tuple] = [(self.root, 0, "", [0, 1, *[FAR] * len(word)][: len(word) + 1], None)]
         while states:
-            node, last, row, before = states.pop()
-            if "" in node and min(row) <= (len(node[""]) >= self.shortest) and (not best or (min(row), -len(node[""])) < (best[1], -len(best[0]))):
-                best = (node[""], min(row))
+            node, depth, last, row, before = states.pop()
+            if "" in node:
+                near, size = min(row), len(node[""])
+                if near <= (size >= self.shortest) and (not best or (near, -size) < (best[1], -len(best[0]))):
+                    best = (node[""], near)
             for char, child in node.items():
                 if not char:
                     continue
-                new = [row[0] + 1]
-                for i, other in enumerate(word, 1):
-                    cost = min(row[i] + 1, new[-1] + 1, row[i - 1] + (char != other))
-                    if before and i > 1 and char == word[i - 2] and last == other:
+                new = [1 if depth == 0 else FAR, *[FAR] * len(word)]
+                for i in range(max(1, depth), min(len(word), depth + 2) + 1):
+                    cost = min(row[i] + 1, new[i - 1] + 1, row[i - 1] + (char != word[i - 1]))
+                    if before and i > 1 and char == word[i - 2] and last == word[i - 1]:
                         cost = min(cost, before[i - 2] + 1)
-                    new.append(cost)
+                    new[i] = cost
                 if min(new) <= 1:
-                    states.append((child, char, new, row))
+                    states.append((child, depth + 1, char, new, row))
         return best
 
 
