@@ -135,12 +135,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-summed @ self.weights))
 
     @classmethod
-    def fit(cls, texts: Sequence[str], toxic: Sequence[int], least_share: float = 0.03) -> ToxicityModel:
+    def fit(cls, texts: Sequence[str], toxic: Sequence[int], least_texts: int = 3) -> ToxicityModel:
         """Learn the lexicon, then the weights.
 
         A term is a word or the first four to eight letters of words that at
-        least ``least_share`` of the toxic texts hold, with a tie to them far
-        from chance.  Near copies of a text vote once.
+        least ``least_texts`` toxic texts hold, with a tie to them far from
+        chance.  No share of the toxic texts is asked for, as the terms of a
+        rare language have a small one.  Near copies of a text vote once.
         """
         voters = {(_content_key(text), label): WORD.findall(text.lower()) for text, label in zip(texts, toxic, strict=True)}
         held = {0: Counter(), 1: Counter()}
@@ -150,7 +151,7 @@ class ToxicityModel:
         ties = {
             stem: tie
             for stem, bad in held[1].items()
-            if bad >= max(3, least_share * n[1]) and bad * n[0] >= 4 * held[0][stem] * n[1]
+            if bad >= least_texts and bad * n[0] >= 4 * held[0][stem] * n[1]
             if (tie := _tie(bad, held[0][stem], n[1], n[0])) >= LEAST_TIE
         }
         terms: list[str] = []

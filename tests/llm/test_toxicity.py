@@ -3,7 +3,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricetrail.llm.toxicity import LevenshteinTrie, document_toxicity, keep_civil
+from pricetrail.llm.toxicity import LevenshteinTrie, ToxicityModel, document_toxicity, keep_civil
 
 # Invented words stand for insults and for everything else.
 INSULTS = ["zorgwit", "blefnarg", "quimpod"]
@@ -54,6 +54,23 @@ def test_held_out_texts_and_misspelled_terms(spark, tmp_path):
     assert [found[900 + i].predicted for i in range(5)] == [1, 0, 0, 0, 0]
 
 
+def test_terms_of_a_rare_language_are_learned():
+    """Six of 240 toxic texts are in another language, which has its own insult (made up, as all words here)."""
+    rng = random.Random(5)
+    texts, toxic = [], []
+    for i in range(1200):
+        rare, bad = i % 200 < 4, i % 5 == 0
+        words = [word[::-1] if rare else word for word in rng.choices(PLAIN, k=40)]
+        if bad:
+            words[7] = words[21] = "vunkelmor" if rare else rng.choice(INSULTS)
+        texts.append(" ".join(words))
+        toxic.append(int(bad))
+    model = ToxicityModel.fit(texts, toxic)
+    assert any("vunkelmor".startswith(term) for term in model.evidence)
+    civil, abusive = model.score(["daor pmal revir neves neerg", "daor pmal vunkelmor neves vunkelmor"])
+    assert civil < 0.5 and abusive >= 0.7
+
+
 def test_stage_keeps_civil_documents(spark, tmp_path):
     docs, _ = tables(spark, tmp_path)
     frame = spark.read.parquet(f"{tmp_path}/documents.parquet")
