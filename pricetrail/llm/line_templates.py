@@ -2,7 +2,8 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth: words with a
 digit become a placeholder, and a line's leaf is given by its number of words
-and its first four.  Within a leaf, lines that agree in most places share a
+and its first four.  Lines made mostly of such words, as the rows of a table,
+keep them and match only equal lines.  Within a leaf, lines that agree in most places share a
 template whose other places are left open.  Templates that recur across
 documents are boilerplate, of which only the first line is kept.
 """
@@ -107,13 +108,17 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
     spaced = F.trim(F.when(F.col("line").rlike(ODD_SPACE), F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WORD_WITH_DIGIT, OPEN)).otherwise(F.col("line"))
     n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    n_open = (F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(OPEN), F.lit("")))) / len(OPEN)
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .select("doc_id", "line_no", spaced.alias("line"))
-        .select("doc_id", "line_no", masked.alias("line"))
-        .select("*", n_words.alias("n_words"), F.xxhash64("line").alias("key"))
-        .withColumn("leaf", F.xxhash64("n_words", F.substring_index("line", " ", DEPTH)))
+        .select("*", masked.alias("masked"), n_words.alias("n_words"))
+        .withColumn("exact", 2 * n_open > F.col("n_words"))
+        .select("doc_id", "line_no", "n_words", "exact", F.when(F.col("exact"), F.col("line")).otherwise(F.col("masked")).alias("line"))
+        .withColumn("key", F.xxhash64("line"))
+        .withColumn("leaf", F.xxhash64("n_words", F.when(F.col("exact"), F.col("line")).otherwise(F.substring_index("line", " ", DEPTH))))
+        .drop("exact")
     )
     places = lines.drop("line").checkpoint()
     # Leaves that cannot hold a recurring template need no templates.

@@ -32,6 +32,14 @@ def test_recurring_templates_go_and_other_lines_stay(spark, tmp_path):
         assert found[i].dropped_lines == len(lines) - len(kept)
 
 
+def test_rows_of_numbers_match_only_equal_rows(spark):
+    rng = random.Random(3)
+    own = {i: " ".join(str(rng.randint(0, 999)) for _ in range(5)) for i in range(40)}
+    docs = spark.createDataFrame([(i, f"{row}\n7 7 1 2 3") for i, row in own.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark, docs, "").collect()}
+    assert found == own | {0: f"{own[0]}\n7 7 1 2 3"}
+
+
 def test_stage_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "a b\nc", None, 1), (2, None, "x", None)], "doc_id long, text string, template string, leaf int")
     result = drop_recurring_lines(spark, docs, "")
