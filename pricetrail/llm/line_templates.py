@@ -3,26 +3,28 @@
 Lines are parsed as log messages are, by a tree of fixed depth: words with a
 digit become a placeholder, and a line's leaf is given by its number of words
 and its first four.  Lines made mostly of such words, as the rows of a table,
-keep them and match only equal lines.  Within a leaf, lines that agree in most places share a
-template whose other places are left open.  Templates that recur across
-documents are boilerplate, of which only the first line is kept.
+keep them and match only equal lines.  Within a leaf, lines that agree in most
+places share a template whose other places are left open.  Passages of one or
+more lines whose templates recur across documents are boilerplate, of which only
+the first is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.settings import checkpoint_root
 
 OPEN = "<*>"
 WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
-ODD_SPACE = r"\s\s|[^\S ]"
+ODD_SPACES = ("  ", "\t", "\r", "\f", "\v")  # what a line can hold of white space besides single spaces
 DEPTH = 4  # leading words that choose the leaf
 ALIKE = 0.7  # share of a template's fixed places in which a line must agree
 LEAST_REPEATED_WORDS = 100  # words of a line times the documents that hold it
@@ -70,6 +72,10 @@ class Templates:
         return " ".join([self.names[i] for i in self.rows[number]])
 
 
+def _is_filled(line: Column) -> Column:
+    return F.octet_length(F.ltrim(line, F.lit(" \t\r\f\v"))) > 0
+
+
 def _merged(lines: DataFrame, groups: list[str]) -> DataFrame:
     """Add ``template`` to ``lines`` (leaf, part, line), merging lines that are
     equal in ``groups``.
@@ -94,24 +100,68 @@ def _merged(lines: DataFrame, groups: list[str]) -> DataFrame:
     return sorted_lines.mapInPandas(rows, "leaf long, part int, line string, template string").checkpoint()
 
 
-def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_WORDS) -> DataFrame:
-    """doc_id, line_no and template of every line to drop from ``docs``
-    (doc_id, text).
+def _passages(lines: DataFrame, least_repeated_words: int) -> DataFrame:
+    """Passages of neighbouring ``lines`` (doc_id, line_no, n_words,
+    template_key): doc_id, first and last line number, words and a key that
+    equal sequences of templates share.
+
+    Listed are those that reach half of ``least_repeated_words`` at most with
+    their last line, or with their first.  Each line of a longer passage lies
+    in such a part of it that has half of these words, enough for two documents.
+    """
+    reach = least_repeated_words // 2 + 1  # lines after its first that a passage can have
+
+    def parts(rows: pd.DataFrame, starts: int) -> Iterator[pd.DataFrame]:
+        doc, line_no, words, keys = (rows[name].to_numpy() for name in ("doc_id", "line_no", "n_words", "template_key"))
+        keys = keys.view(np.uint64)
+        first = last = np.arange(starts)
+        total, passage = words[first], keys[first]
+        while len(first):
+            columns = [doc[first], line_no[first], line_no[last], total, passage.view(np.int64)]
+            yield pd.DataFrame(dict(zip(["doc_id", "first", "last", "n_words", "passage"], columns, strict=True)))
+            on = last + 1 < len(rows)
+            first, last, total, passage = first[on], last[on] + 1, total[on], passage[on]
+            longer = total + words[last]
+            on = (doc[last] == doc[first]) & (line_no[last] == line_no[last - 1] + 1)
+            on &= (2 * total < least_repeated_words) | (2 * (longer - words[first]) < least_repeated_words)
+            first, last, total = first[on], last[on], longer[on]
+            passage = (passage[on] ^ (passage[on] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + keys[last]
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            starts = max(0, len(rows) - reach)
+            yield from parts(rows, starts)
+            rest = rows[starts:]
+        if rest is not None:
+            yield from parts(rest, len(rest))
+
+    id_type = lines.schema["doc_id"].dataType.simpleString()
+    in_order = lines.select("doc_id", "line_no", "n_words", "template_key").repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
+    return in_order.mapInPandas(listed, f"doc_id {id_type}, first int, last int, n_words long, passage long")
+
 
-    A template recurs when at least two documents hold it and its words times
-    those documents reach ``least_repeated_words``: a passage of 50 words in
-    two documents, or a short notice in many.  The line with the least doc_id
-    and line number is not listed.  Blank lines never are.
+def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_WORDS) -> DataFrame:
+    """doc_id and line_no of every line to drop from ``docs`` (doc_id, text).
+
+    Blank lines are neither dropped nor counted by ``line_no``.  A passage is
+    one line or several neighbouring ones.  It recurs when at least two
+    documents hold its templates in this order and its words times those
+    documents reach ``least_repeated_words``: 50 words in two documents,
+    however they are broken into lines, or a short notice in many.  All its
+    lines are listed but for the place with the least doc_id and line number.
     """
     checkpoint_root(docs.sparkSession)
     # The costly patterns run only on lines that need them.
-    spaced = F.trim(F.when(F.col("line").rlike(ODD_SPACE), F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
+    odd = reduce(Column.__or__, [F.col("line").contains(space) for space in ODD_SPACES])
+    spaced = F.trim(F.when(odd, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WORD_WITH_DIGIT, OPEN)).otherwise(F.col("line"))
     n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     n_open = (F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(OPEN), F.lit("")))) / len(OPEN)
     lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.posexplode(F.filter(F.split("text", "\n"), _is_filled)).alias("line_no", "line"))
         .select("doc_id", "line_no", spaced.alias("line"))
         .select("*", masked.alias("masked"), n_words.alias("n_words"))
         .withColumn("exact", 2 * n_open > F.col("n_words"))
@@ -121,11 +171,11 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
         .drop("exact")
     )
     places = lines.drop("line").checkpoint()
-    # Leaves that cannot hold a recurring template need no templates.
+    # Leaves of a single document hold no recurring template.
     leaves = (
-        places.groupBy("leaf", "n_words")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("lines"))
-        .where((F.col("low") < F.col("high")) & (F.col("n_words") * F.col("lines") >= least_repeated_words))
+        places.groupBy("leaf")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where(F.col("low") < F.col("high"))
         .select("leaf")
         .checkpoint()
     )
@@ -139,20 +189,33 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
     named = (
         parts.withColumnRenamed("template", "part_template")
         .join(whole, ["leaf", "part_template"])
-        .select("leaf", F.xxhash64("line").alias("key"), "template", F.xxhash64("leaf", "template").alias("template_key"))
+        .select("leaf", F.xxhash64("line").alias("key"), F.xxhash64("leaf", "template").alias("template_key"))
         .checkpoint()
     )
-    found = places.join(named, ["leaf", "key"]).select("doc_id", "line_no", "n_words", "template", "template_key")
-    held = found.groupBy("template_key", "doc_id").agg(F.min("line_no").alias("line_no"), F.any_value("n_words").alias("n_words"))
+    found = places.join(named, ["leaf", "key"]).select("doc_id", "line_no", "n_words", "template_key")
+    shared = (
+        found.groupBy("template_key")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where(F.col("low") < F.col("high"))
+        .select("template_key")
+    )
+    passages = _passages(found.join(shared, "template_key", "left_semi"), least_repeated_words).checkpoint()
     recurring = (
-        held.groupBy("template_key", "n_words")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "line_no")).alias("first"))
+        passages.groupBy("passage", "n_words", "doc_id")
+        .agg(F.min("first").alias("first"))
+        .groupBy("passage", "n_words")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "first")).alias("kept"))
         .where((F.col("documents") >= 2) & (F.col("n_words") * F.col("documents") >= least_repeated_words))
-        .select("template_key", "first")
+        .select("passage", "kept")
         .checkpoint()
     )
     return (
-        found.join(recurring, "template_key").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no", "template")
+        passages.join(recurring, "passage")
+        .where(F.struct("doc_id", "first") != F.col("kept"))
+        .groupBy("doc_id", "first")
+        .agg(F.max("last").alias("last"))
+        .select("doc_id", F.explode(F.sequence("first", "last")).alias("line_no"))
+        .distinct()
     )
 
 
@@ -165,7 +228,9 @@ def without_recurring_lines(docs: DataFrame, dropped_lines: str | None = None) -
     """
     dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
     lines = docs.join(dropped, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
+    every = F.sequence(F.lit(0), F.size("_lines") - 1)
+    filled = F.filter(every, lambda i: _is_filled(F.get("_lines", i)))
+    left = F.array_except(every, F.transform("_dropped", lambda i: F.get(filled, i)))
     text = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
     result = lines.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(text))
     more = [F.greatest(F.size("_dropped"), F.lit(0)).alias(dropped_lines)] if dropped_lines else []

@@ -1,6 +1,9 @@
 import random
 
-from pricetrail.llm.line_templates import Templates, document_lines, drop_recurring_lines
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from pricetrail.llm.line_templates import Templates, document_lines, drop_recurring_lines, recurring_lines
 
 
 def words(rng, n):
@@ -32,6 +35,39 @@ def test_recurring_templates_go_and_other_lines_stay(spark, tmp_path):
         assert found[i].dropped_lines == len(lines) - len(kept)
 
 
+def test_passages_broken_into_lines_go_whole(spark):
+    rng = random.Random(4)
+    lines = [words(rng, 12) for _ in range(5)] + ["The end"]
+    short = [words(rng, 12) for _ in range(3)]  # 36 words in two documents are too few
+    own = [words(rng, 9) for _ in range(12)]
+    texts = {i: [own[i], "", *lines[:2], " ", *lines[2:], own[i + 6]] for i in (1, 2)}
+    texts |= {3: [own[3], lines[1], own[9]], 4: [own[4], *short, own[10]], 5: [*short, own[5]]}
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in drop_recurring_lines(spark, docs, "").collect()}
+    assert found == texts | {2: [own[2], "", " ", own[8]]}
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3), st.booleans()), max_size=9), min_size=2, max_size=5), st.integers(4, 30))
+@settings(max_examples=12, deadline=None)
+def test_lines_to_drop_by_definition(spark, shape, least):
+    """Compare with looking at every passage of every document."""
+    kinds = ["a", "b c", "d e f", "g h i j k l m"]
+    docs = [[kinds[kind] for kind, _ in doc] for doc in shape]
+    places = {}
+    for i, doc in enumerate(docs):
+        for first in range(len(doc)):
+            for end in range(first + 1, len(doc) + 1):
+                places.setdefault(tuple(doc[first:end]), []).append((i, first))
+    wanted = set()
+    for passage, held in places.items():
+        documents = len({i for i, _ in held})
+        if documents >= 2 and documents * len(" ".join(passage).split()) >= least:
+            wanted |= {(i, first + k) for i, first in held if (i, first) != min(held) for k in range(len(passage))}
+    texts = ["\n".join(line + "\n" * blank for line, (_, blank) in zip(doc, x, strict=True)) for doc, x in zip(docs, shape, strict=True)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(row) for row in recurring_lines(frame, least).collect()} == wanted
+
+
 def test_rows_of_numbers_match_only_equal_rows(spark):
     rng = random.Random(3)
     own = {i: " ".join(str(rng.randint(0, 999)) for _ in range(5)) for i in range(40)}
