@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.functions.names import spelling_key
 from pricetrail.functions.prices import clean_price
+from pricetrail.operators.intervals import intervals_on_days, overlapping
 from pricetrail.operators.stored import covering_rows, preference
 
 
@@ -22,10 +24,8 @@ def price_runs(history: DataFrame, keys: Sequence[str] = ("item",)) -> DataFrame
     edges = rows.select(*keys, F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
     spans = edges.withColumn("last", F.date_sub(next_day, 1)).where("last IS NOT NULL")
-    within = (F.col("valid_from") <= F.col("day")) & (F.col("valid_to") >= F.col("day"))
-    forced = spans.join(rows, list(keys)).where(within).groupBy(*keys, "day", "last").agg(
-        F.max_by(F.struct("price"), preference()).alias("chosen")
-    )
+    covered = intervals_on_days(spans, rows, keys).select(*keys, "day", "last", "interval.price", "interval.valid_from")
+    forced = covered.groupBy(*keys, "day", "last").agg(F.max_by(F.struct("price"), preference()).alias("chosen"))
     order = Window.partitionBy(*keys).orderBy("day")
     before = F.lag(F.struct("last", F.col("chosen.price").alias("price"))).over(order)
     goes_on = (F.date_add(before["last"], 1) == F.col("day")) & before["price"].eqNullSafe(F.col("chosen.price"))
@@ -43,6 +43,24 @@ def repaired_history(history: DataFrame) -> DataFrame:
     return runs.select("item", "price", F.lit(0).alias("cost"), "valid_from", "valid_to", "type")
 
 
+def price_conflicts(history: DataFrame) -> DataFrame:
+    """Periods in which one product has two list prices, because its runs lie
+    under several spellings of its name or under several types.
+
+    Names are of one product if they are equal or share a non-empty spelling key.
+    """
+    names = history.select("item").distinct().select("item", spelling_key("item").alias("key")).checkpoint()
+    # A name without letters and digits stands for itself.
+    product = F.struct((F.col("key") != "").alias("is_key"), F.when(F.col("key") != "", F.col("key")).otherwise(F.col("item")).alias("name"))
+    runs = repaired_history(history).where("price IS NOT NULL").join(names, "item").withColumn("product", product).drop("key", "cost")
+    pairs = overlapping(runs.checkpoint(), ["product"], ["item", "type"])
+    return pairs.where(F.col("one.price") != F.col("other.price")).select(
+        F.col("one.item").alias("item_a"), F.col("one.type").alias("type_a"), F.col("other.item").alias("item_b"), F.col("other.type").alias("type_b"),
+        F.greatest("one.valid_from", "other.valid_from").alias("first_day"), F.least("one.valid_to", "other.valid_to").alias("last_day"),
+        F.col("one.price").alias("price_a"), F.col("other.price").alias("price_b"),
+    )
+
+
 def price_change_impact(history: DataFrame, ledger: DataFrame, days: int = 28) -> DataFrame:
     """For every change of an item's list price from one day to the next, the
     item's sales in the ``days`` before it and in as many from it on."""

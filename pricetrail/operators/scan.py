@@ -88,3 +88,27 @@ def ordered_scan(
         *[F.when(last, F.col("_next_range")[c]).otherwise(F.col(f"_ln_{c}")).alias(f"_next_{c}") for c in carry],
         (F.col("_offset") + F.col("_before") + 1).alias("_pos"),
     )
+
+
+def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str, own: bool = True) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the rows of the same
+    ``keys`` before each row in ``order``, and with ``own`` at the row itself.
+
+    ``df`` is as for :func:`ordered_scan`.  The last value of each range is carried
+    over to the key's later ranges.
+    """
+    part = [*keys, RANGE]
+    w = Window.partitionBy(*part).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    local = df.select("*", value.alias("_value")).select(
+        *df.columns,
+        F.last("_value", ignorenulls=True).over(before).alias("_found"),
+        F.last("_value", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+    )
+    ranges = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = local.where("_last").select(
+        *[F.col(c).alias(f"_j{i}") for i, c in enumerate(part)], F.last("_upto", ignorenulls=True).over(ranges).alias("_carried")
+    )
+    joined = local.join(carried, [local[c] == carried[f"_j{i}"] for i, c in enumerate(part)])
+    return joined.select(*df.columns, F.coalesce("_found", "_carried").alias(name))

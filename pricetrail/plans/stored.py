@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators import list_prices as L
 from pricetrail.operators import revenue as R
 from pricetrail.operators import stored as S
-from pricetrail.settings import DEFAULT_CUTOFF, DEFAULT_TOKEN, scratch_path
+from pricetrail.settings import DEFAULT_CUTOFF, DEFAULT_TOKEN, checkpoint_root, scratch_path
 from pricetrail.sources import read_ledger, read_stored_history
 from pricetrail.sources.tables import read_table
 
@@ -63,6 +63,12 @@ def stored_history_repair(spark: SparkSession, folder: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
+def price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which the stored history has two prices for one product."""
+    checkpoint_root(spark)
+    return L.price_conflicts(read_stored_history(spark, folder))
+
+
 def price_change_impact(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
     """Sales of an item in the weeks before and after each list price change."""
     return L.price_change_impact(read_stored_history(spark, folder), read_ledger(spark, folder), days)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from pricetrail.operators import daily, explore, filters, history, list_prices, names, quality, revenue, stored
-from pricetrail.plans import checks, drilldowns, histories
+from pricetrail.operators import daily, demand, explore, filters, history, list_prices, names, quality, revenue, stored, visits
+from pricetrail.plans import checks, drilldowns, histories, sales
 from pricetrail.plans import stored as stored_jobs
 from pricetrail.sources import exports
 from tests.conftest import data_dir
@@ -48,6 +48,11 @@ CASES = {
     "price_leakage": (stored_jobs.price_leakage, revenue.PRICE_LEAKAGE_SQL),
     "daily_item_revenue": (stored_jobs.daily_item_revenue, revenue.DAILY_ITEM_REVENUE_SQL),
     "price_series_per_receipt": (stored_jobs.price_series_per_receipt, revenue.PRICE_SERIES_PER_RECEIPT_SQL),
+    "revenue_subtotals": (sales.revenue_subtotals, revenue.REVENUE_SUBTOTALS_SQL),
+    "rolling_item_units": (sales.rolling_item_units, demand.ROLLING_ITEM_UNITS_SQL),
+    "items_sold_together": (sales.items_sold_together, demand.ITEMS_SOLD_TOGETHER_SQL),
+    "table_visits": (sales.table_visits, visits.TABLE_VISITS_SQL),
+    "house_and_credit_prices": (sales.house_and_credit_prices, visits.HOUSE_AND_CREDIT_PRICES_SQL),
     "ledger_profile": (checks.ledger_profile, quality.LEDGER_PROFILE_SQL),
     "ledger_dedup": (checks.ledger_dedup, quality.LEDGER_DEDUP_SQL),
     "business_date_mismatch": (checks.business_date_mismatch, quality.BUSINESS_DATE_MISMATCH_SQL),
