@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.names import safe_file_name, simple_file_name
@@ -253,6 +253,37 @@ def ingest_exports(
     return X.write_loaded(typed, f"{out_dir}/typed_ledger", f"{out_dir}/quarantine")
 
 
+def _plain_decimal(price: Column) -> Column:
+    """A price as CSV text that every reader takes, never with an exponent."""
+    usual = (price == 0) | F.abs(price).between(0.001, 9_999_999)
+    plain = F.regexp_replace(price.cast("decimal(38,15)").cast("string"), r"\.?0+$", "")
+    return F.when(usual, price.cast("string")).otherwise(plain)
+
+
+def master_sales(spark: SparkSession, folder: str, out_dir: str | None = None, lines_path: str | None = None) -> DataFrame:
+    """Merge the tills' overlapping exports (the Parquet table ``lines_path``,
+    by default ``till_export_lines`` in ``folder``) into one sales file.
+
+    ``out_dir/master_sales`` gets it as CSV with the header
+    ``Date,Day_Date,Item,Price,Table,Payment``, which :func:`price_history_from_csv`
+    reads, and ``out_dir/quarantine`` the lines that cannot be loaded with their
+    reason.  A missing input path raises.  Returns the sales.
+    """
+    checkpoint_root(spark)
+    out_dir = out_dir or default_out(spark, "master_sales")
+    lines = spark.read.parquet(lines_path or f"{folder.rstrip('/')}/till_export_lines.parquet")
+    typed = X.typed_lines(lines).checkpoint()
+    accepted = typed.where(F.col("reason").isNull()).select("export_file", "line_no", *X.LEDGER_FIELDS)
+    typed.where(F.col("reason").isNotNull()).select("export_file", "line_no", "line", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    sales = X.master_sales(accepted).checkpoint()
+    cells = sales.select(
+        F.col("sold_at").alias("Date"), F.col("business_date").alias("Day_Date"), F.col("item").alias("Item"),
+        _plain_decimal(F.col("price")).alias("Price"), F.col("table_no").alias("Table"), F.col("payment").alias("Payment"),
+    )
+    write_csv(cells, f"{out_dir}/master_sales")
+    return sales
+
+
 def upsert_history_table(
     spark: SparkSession,
     folder: str,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import demand as D
+from pricetrail.operators import receipts as B
 from pricetrail.operators import revenue as R
 from pricetrail.operators import visits as V
 from pricetrail.settings import checkpoint_root, scratch_path
@@ -61,3 +62,11 @@ def items_sold_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of items on one receipt, and how far above chance."""
     checkpoint_root(spark)
     return D.items_sold_together(read_ledger(spark, folder))
+
+
+def receipt_archive(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The ledger as one JSON document per receipt, written to ``out_path``;
+    :func:`pricetrail.operators.receipts.ledger_rows` restores the ledger from it."""
+    out_path = out_path or scratch_path(spark, "receipt_archive")
+    B.write_receipts(B.receipt_documents(read_ledger(spark, folder), _charges(spark, folder)), out_path)
+    return B.read_receipts(spark, out_path)

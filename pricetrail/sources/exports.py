@@ -224,6 +224,26 @@ def ledger_rows(lines: DataFrame) -> DataFrame:
     return t.where(F.col("reason").isNull()).select("export_file", "line_no", *LEDGER_FIELDS)
 
 
+def master_sales(rows: DataFrame) -> DataFrame:
+    """``rows`` of :func:`ledger_rows` without the sales that a till exported
+    again in another file.
+
+    A till is what precedes the first ``_`` of a file name.  Its sales of equal time,
+    item and price are the same ones in each file, so those of the file that holds
+    most of them stay (of several, the last by name), however often they occur in
+    it.  Sales without a time cannot be told apart and all stay.
+    """
+    sale = ["till", "sold_at", "item", "price"]
+    tilled = rows.withColumn("till", F.substring_index("export_file", "_", 1))
+    timed = tilled.where("sold_at IS NOT NULL")
+    per_file = timed.groupBy(*sale, "export_file").agg(F.count(F.lit(1)).alias("lines"))
+    groups = per_file.groupBy(*sale).agg(F.max(F.struct("lines", "export_file"))["export_file"].alias("kept_file"), F.count(F.lit(1)).alias("files"))
+    # Most sales are in one file only and need no look-up.
+    named = groups.where("files > 1").select(*[F.col(c).alias(f"_{c}") for c in sale], "kept_file")
+    found = tilled.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in sale], "left")
+    return found.where(F.col("kept_file").isNull() | (F.col("kept_file") == F.col("export_file"))).select(*rows.columns)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: every line that cannot load, with the first reason."""
     t = typed_lines(lines)
