@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.prefilter import possibly_in, unused_name, value_map
 from pricetrail.settings import checkpoint_root
 
 OPEN = "<*>"
@@ -27,7 +28,8 @@ WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 ODD_SPACES = ("  ", "\t", "\r", "\f", "\v")  # what a line can hold of white space besides single spaces
 DEPTH = 4  # leading words that choose the leaf
 ALIKE = 0.7  # share of a template's fixed places in which a line must agree
-LEAST_REPEATED_WORDS = 100  # words of a line times the documents that hold it
+LEAST_REPEATED_WORDS = 100  # words of a passage times the documents that hold it
+LEAST_WORDS = 10  # shorter passages are ordinary text, such as the keywords of source code
 ROWS_AT_ONCE = 2000
 PARTS = 16  # a leaf's lines are merged in so many parts first, then together
 
@@ -142,15 +144,18 @@ def _passages(lines: DataFrame, least_repeated_words: int) -> DataFrame:
     return in_order.mapInPandas(listed, f"doc_id {id_type}, first int, last int, n_words long, passage long")
 
 
-def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_WORDS) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_WORDS, least_words: int = LEAST_WORDS
+) -> DataFrame:
     """doc_id and line_no of every line to drop from ``docs`` (doc_id, text).
 
     Blank lines are neither dropped nor counted by ``line_no``.  A passage is
-    one line or several neighbouring ones.  It recurs when at least two
-    documents hold its templates in this order and its words times those
-    documents reach ``least_repeated_words``: 50 words in two documents,
-    however they are broken into lines, or a short notice in many.  All its
-    lines are listed but for the place with the least doc_id and line number.
+    one line or several neighbouring ones.  It recurs when it has ``least_words``
+    at least, two documents or more hold its templates in this order and its words
+    times those documents reach ``least_repeated_words``: 50 words in two
+    documents, however they are broken into lines, or a short notice in many.  All
+    its lines are listed but for the place with the least doc_id and line number.
+    Rows with one doc_id count as one document, whose equal lines are listed alike.
     """
     checkpoint_root(docs.sparkSession)
     # The costly patterns run only on lines that need them.
@@ -179,9 +184,10 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
         .select("leaf")
         .checkpoint()
     )
-    distinct = (
-        lines.select("leaf", "key", "line").join(leaves, "leaf", "left_semi").groupBy("leaf", "key").agg(F.any_value("line").alias("line"))
-    )
+    # Most lines are sorted out before anything is shuffled.
+    shared_leaves = value_map(leaves, "leaf").checkpoint()
+    likely = possibly_in(lines.select("leaf", "key", "line"), shared_leaves, "leaf")
+    distinct = likely.join(leaves, "leaf", "left_semi").groupBy("leaf", "key").agg(F.any_value("line").alias("line"))
     parts = _merged(distinct.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")), ["leaf", "part"])
     whole = _merged(
         parts.select("leaf", F.lit(0).alias("part"), F.col("template").alias("line")).distinct(), ["leaf"]
@@ -192,7 +198,7 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
         .select("leaf", F.xxhash64("line").alias("key"), F.xxhash64("leaf", "template").alias("template_key"))
         .checkpoint()
     )
-    found = places.join(named, ["leaf", "key"]).select("doc_id", "line_no", "n_words", "template_key")
+    found = possibly_in(places, shared_leaves, "leaf").join(named, ["leaf", "key"]).select("doc_id", "line_no", "n_words", "template_key")
     shared = (
         found.groupBy("template_key")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -205,7 +211,8 @@ def recurring_lines(docs: DataFrame, least_repeated_words: int = LEAST_REPEATED_
         .agg(F.min("first").alias("first"))
         .groupBy("passage", "n_words")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "first")).alias("kept"))
-        .where((F.col("documents") >= 2) & (F.col("n_words") * F.col("documents") >= least_repeated_words))
+        .where((F.col("documents") >= 2) & (F.col("n_words") >= least_words))
+        .where(F.col("n_words") * F.col("documents") >= least_repeated_words)
         .select("passage", "kept")
         .checkpoint()
     )
@@ -226,15 +233,20 @@ def without_recurring_lines(docs: DataFrame, dropped_lines: str | None = None) -
     null text stays null.  ``dropped_lines`` names a column to add with the
     number of lines taken out.
     """
-    dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
-    lines = docs.join(dropped, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
-    every = F.sequence(F.lit(0), F.size("_lines") - 1)
-    filled = F.filter(every, lambda i: _is_filled(F.get("_lines", i)))
-    left = F.array_except(every, F.transform("_dropped", lambda i: F.get(filled, i)))
-    text = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    result = lines.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(text))
-    more = [F.greatest(F.size("_dropped"), F.lit(0)).alias(dropped_lines)] if dropped_lines else []
-    return result.select(*docs.columns, *more)
+    gone, split = unused_name(docs, "gone"), unused_name(docs, "split_lines")
+    dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone)).checkpoint()
+    losing = value_map(dropped, "doc_id").checkpoint()
+    # Documents that lose nothing stay where they are.
+    others = possibly_in(docs, losing, "doc_id", inside=False)
+    lines = possibly_in(docs, losing, "doc_id").join(dropped, "doc_id", "left").withColumn(split, F.split("text", "\n"))
+    every = F.sequence(F.lit(0), F.size(split) - 1)
+    filled = F.filter(every, lambda i: _is_filled(F.get(split, i)))
+    left = F.array_except(every, F.transform(gone, lambda i: F.get(filled, i)))
+    text = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
+    columns = [F.when(F.col(gone).isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    count = [F.greatest(F.size(gone), F.lit(0)).alias(dropped_lines)] if dropped_lines else []
+    none = [F.lit(0).alias(dropped_lines)] if dropped_lines else []
+    return lines.select(*columns, *count).union(others.select(*docs.columns, *none))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A document is its set of word shingles.  Equal sets are one entry from the
 start.  Entries that share a band of their MinHash signatures are candidates,
-and what shared bands connect forms a cluster, which is compared block by block:
-a pair's signatures are read batch by batch, and it is dropped as soon as its
-similarity is hardly likely to reach the threshold.  What is left is compared
+and what shared bands connect forms a cluster.  Each entry is first compared with
+one hub of its cluster, which settles most copies of one text.  Where parts of a
+cluster are left apart, the smaller ones are compared with everything, block by
+block: a pair's signatures are read batch by batch, and it is dropped as soon as
+its similarity is hardly likely to reach the threshold.  What is left is compared
 shingle by shingle.
 """
 
@@ -126,8 +128,8 @@ def _likely_pairs(one: pd.DataFrame, other: pd.DataFrame, needed: dict[int, int]
 def _links(rows: pd.DataFrame, percent: int, needed: dict[int, int]) -> pd.DataFrame:
     """Confirmed links (a, b) between two blocks of a cluster, or within one.
 
-    Pairs that earlier links connect already are passed over, so the links
-    found are no more than the entries.
+    Pairs of one ``part``, or that earlier links connect already, are passed over,
+    so the links found are no more than the entries.
     """
     rows = rows.sort_values("doc_id")
     low, high = rows["low"].iloc[0], rows["high"].iloc[0]
@@ -138,7 +140,8 @@ def _links(rows: pd.DataFrame, percent: int, needed: dict[int, int]) -> pd.DataF
     ids, others = one["doc_id"].tolist(), other["doc_id"].tolist()
     packed = dict(zip(ids + others, [*one["shingles"], *other["shingles"]], strict=True))
     sets: dict[int, set[int]] = {}
-    above = {doc: doc for doc in packed}
+    first = rows.groupby("part")["doc_id"].transform("first")
+    above = dict(zip(rows["doc_id"].tolist(), first.tolist(), strict=True))
 
     def top(doc: int) -> int:
         while above[doc] != doc:
@@ -161,6 +164,63 @@ def _links(rows: pd.DataFrame, percent: int, needed: dict[int, int]) -> pd.DataF
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _candidates(slots: DataFrame) -> DataFrame:
+    """Links (a, b) that connect what shared bands connect (doc_id, band).
+
+    Each entry is linked with the least of its bands' first entries, its hub, and the
+    other first entries with that one: about a link per entry, however many share a band.
+    """
+    shared = slots.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    firsts = slots.join(shared.select("band", "first").checkpoint(), "band").groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+    ends = F.explode(F.array_union("firsts", F.array("doc_id")))
+    return firsts.select(ends.alias("a"), F.array_min("firsts").alias("b")).where("a <> b").distinct()
+
+
+def _is_near(one: bytes, other: bytes, percent: int) -> bool:
+    a, b = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _with_hubs(members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) of each member with its cluster's least one."""
+
+    def near(ones: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([_is_near(one, other, percent) for one, other in zip(ones, others, strict=True)], dtype=bool)
+
+    hubs = members.where("doc_id = cluster").select("cluster", F.col("shingles").alias("hub"))
+    pairs = members.where("doc_id <> cluster").join(hubs, "cluster")
+    return pairs.where(F.pandas_udf(near, "boolean")("shingles", "hub")).select(F.col("doc_id").alias("a"), F.col("cluster").alias("b"))
+
+
+def _between_parts(members: DataFrame, links: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """Confirmed links (a, b) between parts of a cluster that ``links``, each
+    with the cluster's hub, leave apart.
+
+    The largest part of a cluster is settled in itself.  Its entries meet only the
+    rest, which is cut into blocks of its own, so a cluster that is nearly one part
+    takes work in proportion to its size.
+    """
+    settled = members.join(links.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")), "doc_id", "left")
+    parts = settled.withColumn("part", F.coalesce("hub", "doc_id")).drop("hub")
+    in_hub = F.count(F.when(F.col("part") == F.col("cluster"), 1))
+    blocks = lambda count: F.ceil(count / block_rows)
+    sizes = parts.groupBy("cluster").agg(blocks(in_hub).alias("hub_blocks"), blocks(F.count(F.lit(1)) - in_hub).alias("other_blocks")).where("other_blocks > 0")
+    hashed, is_hub = F.xxhash64("doc_id"), F.col("part") == F.col("cluster")
+    block = F.when(is_hub, F.col("other_blocks") + F.pmod(hashed, F.col("hub_blocks"))).otherwise(F.pmod(hashed, F.col("other_blocks")))
+    last = F.when(is_hub, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("hub_blocks")) - 1
+    meeting = (
+        parts.join(sizes.checkpoint(), "cluster")
+        .withColumn("block", block)
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .withColumn("low", F.least("block", "with"))
+        .withColumn("high", F.greatest("block", "with"))
+        .drop("with", "hub_blocks", "other_blocks")
+    )
+    needed = least_matches(percent)
+    return meeting.groupBy("cluster", "low", "high").applyInPandas(lambda rows: _links(rows, percent, needed), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``
     (doc_id, text; other columns are left aside).
@@ -173,27 +233,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     sketches = _sketch(docs, words).checkpoint()
     groups = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("entry")).checkpoint()
     entries = sketches.join(groups.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
-    slots = entries.select("doc_id", F.explode("bands").alias("band"))
-    shared = slots.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("band", "b")
-    candidates = slots.join(shared.checkpoint(), "band").select(F.col("doc_id").alias("a"), "b").distinct()
+    candidates = _candidates(entries.select("doc_id", F.explode("bands").alias("band")))
     clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).checkpoint()
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")).checkpoint()
 
     def shingle_bytes(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, words).tobytes() for text in texts])
 
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
     members = (
         docs.select("doc_id", "text")
-        .join(clusters.join(blocks, "cluster").select("doc_id", "cluster", "blocks", block), "doc_id")
-        .select("doc_id", "cluster", "blocks", "block", F.pandas_udf(shingle_bytes, "binary")("text").alias("shingles"))
+        .join(clusters, "doc_id")
+        .select("doc_id", "cluster", F.pandas_udf(shingle_bytes, "binary")("text").alias("shingles"))
         .join(sketches.select("doc_id", "bands", "signature"), "doc_id")
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "with"))
-        .withColumn("high", F.greatest("block", "with"))
+        .checkpoint()
     )
-    needed = least_matches(percent)
-    links = members.groupBy("cluster", "low", "high").applyInPandas(lambda rows: _links(rows, percent, needed), "a long, b long")
+    near_hubs = _with_hubs(members, percent).checkpoint()
+    links = near_hubs.union(_between_parts(members, near_hubs, percent, block_rows))
     known = connected_components(links).withColumnRenamed("node", "entry")
     named = groups.join(known, "entry", "left").select("set_key", F.coalesce("component", "entry").alias("component")).checkpoint()
     component = F.coalesce("component", "doc_id")

@@ -13,12 +13,14 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricetrail.settings import checkpoint_root
 
@@ -36,20 +38,30 @@ class TokenBytes(dict):
     The vocabulary never joins a space to what precedes it, so the ids of a
     text are those of its words (each with the space before it) in a row, and
     words seen before are looked up.  Texts with runs of white space, which do
-    join, are encoded whole.
+    join, are encoded whole.  The fast codec refuses very long runs of white space;
+    such texts go to a slower one with the same vocabulary (the ``.json`` file beside
+    ``ranks_file``).
     """
 
     def __init__(self, ranks_file: str, most_words: int = 400_000):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.most_words = most_words
+        self.ranks_file, self.most_words = ranks_file, most_words
         self.codec = tiktoken.Encoding(
             os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT
         )
 
+    @cached_property
+    def slow_codec(self) -> Tokenizer:
+        return Tokenizer.from_file(f"{os.path.splitext(self.ranks_file)[0]}.json")
+
     def whole(self, text: str) -> bytes:
-        return np.array(self.codec.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        try:
+            ids = self.codec.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self.slow_codec.encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.whole(word)

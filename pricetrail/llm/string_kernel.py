@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.prefilter import unused_name
+
 LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 SIZES = (2, 3, 4)
@@ -132,8 +134,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that fit no learned language.
 
-    The model learns from ``docs`` itself; all columns are kept as they are.
+    The model learns from ``docs`` itself; all columns are kept as they are.  Where no
+    row has a language to learn from, every document with a letter stays.
     """
-    found = with_language(docs, learn(docs), "_language")
-    fits = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LEAST_SCORE)
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    name = unused_name(docs, "language")
+    found = with_language(docs, model, name)
+    fits = (F.col(f"{name}.lang_pred") != UNDETERMINED) & (F.col(f"{name}.score") >= LEAST_SCORE)
     return found.where(fits).select(*docs.columns)

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.prefilter import unused_name
+
 WORD = re.compile(r"[^\W_]+(?:[*@$][^\W_]+)*")
 QUOTES = "\"'«»„“”‘’"
 #: Words that report or discuss a term instead of using it.
@@ -260,4 +262,5 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     All columns are kept as they are.
     """
     model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    name = unused_name(docs, "toxicity")
+    return with_toxicity(docs, model, name).where(F.col(name) < TOXIC_FROM).select(*docs.columns)

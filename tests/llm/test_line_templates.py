@@ -61,25 +61,37 @@ def test_lines_to_drop_by_definition(spark, shape, least):
     wanted = set()
     for passage, held in places.items():
         documents = len({i for i, _ in held})
-        if documents >= 2 and documents * len(" ".join(passage).split()) >= least:
+        if documents >= 2 and documents * len(" ".join(passage).split()) >= least and len(" ".join(passage).split()) >= 2:
             wanted |= {(i, first + k) for i, first in held if (i, first) != min(held) for k in range(len(passage))}
     texts = ["\n".join(line + "\n" * blank for line, (_, blank) in zip(doc, x, strict=True)) for doc, x in zip(docs, shape, strict=True)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {tuple(row) for row in recurring_lines(frame, least).collect()} == wanted
+    assert {tuple(row) for row in recurring_lines(frame, least, least_words=2).collect()} == wanted
 
 
 def test_rows_of_numbers_match_only_equal_rows(spark):
     rng = random.Random(3)
-    own = {i: " ".join(str(rng.randint(0, 999)) for _ in range(5)) for i in range(40)}
-    docs = spark.createDataFrame([(i, f"{row}\n7 7 1 2 3") for i, row in own.items()], "doc_id long, text string")
+    own = {i: " ".join(str(rng.randint(0, 999)) for _ in range(12)) for i in range(40)}
+    docs = spark.createDataFrame([(i, f"{row}\n7 7 1 2 3 4 5 6 7 8 9 10") for i, row in own.items()], "doc_id long, text string")
     found = {r.doc_id: r.text for r in drop_recurring_lines(spark, docs, "").collect()}
-    assert found == own | {0: f"{own[0]}\n7 7 1 2 3"}
+    assert found == own | {0: f"{own[0]}\n7 7 1 2 3 4 5 6 7 8 9 10"}
+
+
+def test_ordinary_short_lines_stay(spark):
+    # Small programs and a notice made up for this test.
+    code = "try:\n    step_{i}(x)\nexcept:\n    pass\nvalue_{i} = {i}\nreturn\nkeep_{i}(my_{i})"
+    notice = "This file is shared with all partners under the usual terms of use"
+    texts = {i: code.format(i="name" + "abcdefghijkl"[i // 10] + "abcdefghij"[i % 10]) + (f"\n{notice}" if i < 20 else "") for i in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark, docs, "").collect()}
+    assert found == {i: text if i == 0 else text.removesuffix(f"\n{notice}") for i, text in texts.items()}
 
 
 def test_stage_keeps_rows_and_columns(spark):
-    docs = spark.createDataFrame([(1, "a b\nc", None, 1), (2, None, "x", None)], "doc_id long, text string, template string, leaf int")
+    docs = spark.createDataFrame(
+        [(1, "a b\nc", None, 1, 5), (2, None, "x", None, None), (None, "a b\nc", None, 2, 6)], "doc_id long, text string, gone string, bits int, bucket int"
+    )
     result = drop_recurring_lines(spark, docs, "")
-    assert result.columns == docs.columns and sorted(result.collect()) == sorted(docs.collect())
+    assert result.columns == docs.columns and sorted(result.collect(), key=str) == sorted(docs.collect(), key=str)
     assert drop_recurring_lines(spark, docs.limit(0), "").count() == 0
 
 

@@ -57,3 +57,8 @@ def test_every_token_is_packed_once(spark):
         assert at <= 1024
     assert sum(r.length for r in rows) > 0.93 * 1024 * len(sequences)
     assert pack(docs.limit(0), RANKS).count() == 0
+
+
+def test_very_long_white_space():
+    text = "a" + " " * 1_200_000 + "b"
+    assert np.frombuffer(token_bytes(RANKS).of(text), dtype="<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
