@@ -57,16 +57,17 @@ def spelling_key(item: str | Column = "item") -> Column:
 # File systems refuse names over 255 bytes.  A piece of 60 characters fits even
 # if each of them takes four bytes or is escaped.
 PIECE_CHARS = 60
-NO_PIECE = "_"  # fills the folders of names with fewer pieces; every name ends in ".csv"
 
 
 def name_pieces(name: str | Column, count: int) -> list[Column]:
     """``name`` cut into ``count`` pieces that fit nested folders."""
     c = F.col(name) if isinstance(name, str) else name
-    pieces = [F.substring(c, i * PIECE_CHARS + 1, PIECE_CHARS) for i in range(count)]
-    return [F.when(piece == "", NO_PIECE).otherwise(piece) for piece in pieces]
+    return [F.substring(c, i * PIECE_CHARS + 1, PIECE_CHARS) for i in range(count)]
 
 
-def joined_pieces(*pieces: str) -> Column:
-    """The whole name that :func:`name_pieces` cut."""
-    return F.concat(*[F.when(F.col(piece) == NO_PIECE, "").otherwise(F.col(piece)) for piece in pieces])
+def name_rest(name: str | Column) -> Column:
+    """What follows the first piece of ``name``: ``_`` if nothing does, and a
+    checksum if it does not fit a folder name itself."""
+    c = F.col(name) if isinstance(name, str) else name
+    rest = F.substring(c, PIECE_CHARS + 1, 1 << 30)
+    return F.when(rest == "", "_").when(F.length(rest) <= PIECE_CHARS, rest).otherwise(F.md5(rest))

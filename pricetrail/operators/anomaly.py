@@ -4,7 +4,8 @@ The usual price is taken from the neighbouring days on which the item sold: the
 median of their daily prices before the sale, and the same after it.  A sale is
 compared with the nearer of the two, so the days around a lasting price change
 agree with one side, while a keying error or an unrecorded discount agrees with
-neither.  A price that three or more sales of a day share counts as usual too.
+neither.  A price that a fair share of a day's sales has, three at least, counts as
+usual too.
 
 Sales are first counted per item, day and price, so the windows run over days,
 however many sales an item has.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.prices import is_price, sale_date
 
 NEIGHBOUR_DAYS = 7  # days with sales that are looked at on either side
-SHARED_BY = 3
+SHARED_BY, FAIR_SHARE = 3, 0.2  # lines of a day, and their share of the item's lines, that make a price usual
 UNUSUAL_FROM = 0.25
 SMALL_PRICE = 0.01  # deviations from lower usual prices are relative to it
 
@@ -38,7 +39,8 @@ def price_anomaly_scores(sales: DataFrame, threshold: float = UNUSUAL_FROM) -> D
     rows = sales.where(F.col("item").isNotNull() & F.col("sold_at").isNotNull() & is_price("price")).select(
         "line_id", "item", "sold_at", "price", sale_date("sold_at").alias("day")
     )
-    counted = rows.groupBy("item", "day", "price").agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy("item", "day", "price").agg(F.count_distinct("line_id").alias("n"))
+    counted = counted.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("item", "day")))
     days = counted.groupBy("item", "day").agg(F.min(F.struct(-F.col("n"), "price"))["price"].alias("day_price"))
     around = Window.partitionBy("item").orderBy("day")
     usual = days.select(
@@ -46,7 +48,8 @@ def price_anomaly_scores(sales: DataFrame, threshold: float = UNUSUAL_FROM) -> D
         _median(F.collect_list("day_price").over(around.rowsBetween(-NEIGHBOUR_DAYS, -1))).alias("before"),
         _median(F.collect_list("day_price").over(around.rowsBetween(1, NEIGHBOUR_DAYS))).alias("after"),
     )
-    shared = F.when((F.col("n") >= SHARED_BY) | (F.col("before").isNull() & F.col("after").isNull()), F.col("price"))
+    is_shared = (F.col("n") >= SHARED_BY) & (F.col("share") >= FAIR_SHARE)
+    shared = F.when(is_shared | (F.col("before").isNull() & F.col("after").isNull()), F.col("price"))
     known = F.array_compact(F.array("before", "after", shared))
     away = lambda price: F.abs(F.col("price") - price) / F.greatest(F.abs(price), F.lit(SMALL_PRICE))
     nearest = F.array_min(F.transform(known, lambda price: F.struct(away(price).alias("score"), price.alias("usual_price"))))

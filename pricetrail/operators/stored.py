@@ -26,10 +26,9 @@ def covering_rows(history: DataFrame) -> DataFrame:
 
 def preference() -> Column:
     """Among rows covering one day: latest ``valid_from``, then lowest price,
-    a null price last."""
-    return F.struct(
-        F.col("valid_from"), F.col("price").isNotNull(), F.coalesce(-F.col("price"), F.lit(0.0))
-    )
+    a missing price last."""
+    price = clean_price("price")
+    return F.struct(F.col("valid_from"), price.isNotNull(), F.coalesce(-price, F.lit(0.0)))
 
 
 def price_on_day(history: DataFrame, day: dt.date | str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.names import safe_file_name, simple_file_name
+from pricetrail.functions.names import name_pieces, name_rest, safe_file_name, simple_file_name
 from pricetrail.operators import daily as D
 from pricetrail.operators import explore as E
 from pricetrail.operators import history as H
@@ -28,7 +28,7 @@ from pricetrail.settings import (
 from pricetrail.sources import exports as X
 from pricetrail.sources import read_export_lines, read_ledger
 from pricetrail.sources.csv import csv_lines, number_lines
-from pricetrail.sources.files import with_name_folders, write_csv, write_csv_per_name
+from pricetrail.sources.files import write_csv, write_csv_per_name
 
 def default_out(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a report job, under the shared
@@ -196,13 +196,15 @@ def every_item_history_table(
     spark: SparkSession, folder: str, out_dir: str | None = None
 ) -> DataFrame:
     """Price history of every item, written as one Parquet table partitioned
-    by safe file name under ``out_dir/price_history`` (``file_name``, which
-    goes on in ``file_name_2`` and so on after 60 characters).  Returns the
-    history."""
+    by safe file name under ``out_dir/price_history``: ``file_name`` has its
+    first 60 characters and ``file_name_rest`` what follows (a checksum if that is as
+    long again).  Returns the history."""
     checkpoint_root(spark)
     out_dir = out_dir or default_out(spark, "price_history_every_item")
     history = H.price_history(read_ledger(spark, folder), "").checkpoint()
-    rows, folders = with_name_folders(history.withColumn("file_name", safe_file_name("item")), "file_name")
+    folders = ["file_name", "file_name_rest"]
+    name = safe_file_name("item")
+    rows = history.withColumns({"file_name": name_pieces(name, 1)[0], "file_name_rest": name_rest(name)})
     # Range partitioning keeps each task to a few neighbouring items and splits
     # a long history over several tasks (and files).
     parts = rows.repartitionByRange(*folders, "item", "version").write.mode("overwrite")

@@ -102,9 +102,12 @@ def null_cell(cell: Column) -> Column:
 
 def parse_time(cell: Column, pattern: str | None = None) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (space or ``T``), or a time in Spark's datetime
-    ``pattern``, as ``timestamp_ntz``; anything else is null."""
+    ``pattern`` (without a zone), as ``timestamp_ntz``; anything else is null."""
     if pattern:
-        return F.try_to_timestamp(cell, F.lit(pattern)).cast("timestamp_ntz")
+        # Read as UTC and counted from 1970, so the session's time zone plays no part.
+        micros = F.unix_micros(F.try_to_timestamp(F.concat(cell, F.lit(" +00:00")), F.lit(f"{pattern} XXX")))
+        seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.when(
         cell.rlike(_TIME), F.regexp_replace(cell, "T", " ").try_cast("timestamp_ntz")
     )

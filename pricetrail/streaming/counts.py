@@ -1,8 +1,8 @@
 """Running sales counts per item, and per business day and item with a close.
 
-A micro-batch stores its own counts; reading a table adds them up.  So rows
-count whatever order they arrive in, and a late batch touches nothing but its
-own folder.
+Totals per item are carried from batch to batch.  Counts per day are stored by
+batch and added up when read, so a batch touches nothing but its own folder and
+rows count whatever order they arrive in.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.streaming.common import read_batches, start, write_batch
+from pricetrail.streaming.common import Carried, read_batches, start, write_batch
 
 CLOSE_DAYS = 3
 ITEM_COUNTS = "item string, sales long"
@@ -19,18 +19,21 @@ DAY_COUNTS = "business_date date, item string, sales long, arrived timestamp_ntz
 
 
 def item_counts_stream(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep counting the rows of each non-null item in ``table``."""
+    """Keep the number of rows of each non-null item in ``table``, one row per
+    item.  Each batch adds its counts to the totals of the one before."""
+    totals = Carried(table, ITEM_COUNTS)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        named = batch.where(F.col("item").isNotNull())
-        write_batch(named.groupBy("item").agg(F.count(F.lit(1)).alias("sales")), table, batch_id)
+        new = batch.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("sales"))
+        both = totals.before(batch.sparkSession, batch_id).union(new)
+        totals.leave(both.groupBy("item").agg(F.sum("sales").alias("sales")), batch_id)
 
     return start(rows, checkpoint, count, available_now)
 
 
 def read_item_counts(spark: SparkSession, table: str) -> DataFrame:
     """The sales of each item so far."""
-    return read_batches(spark, table, ITEM_COUNTS).groupBy("item").agg(F.sum("sales").alias("sales"))
+    return Carried(table, ITEM_COUNTS).latest(spark)
 
 
 def on_time(close_days: int = CLOSE_DAYS) -> Column:

@@ -29,3 +29,20 @@ def test_single_errors_are_flagged_and_scores_grow_with_them(spark):
 def test_a_lone_sale_is_usual(spark):
     (only,) = scores(spark, [3.0])
     assert (only.usual_price, only.score, only.unusual) == (3.0, 0.0, False)
+
+
+def test_errors_among_many_sales_of_a_day_are_flagged(spark):
+    usual = [10.0] * 100
+    found = scores(spark, [usual, usual + [5.0] * 5 + [100.0] * 3, usual])
+    assert [r.price for r in found if r.unusual] == [5.0] * 5 + [100.0] * 3
+
+
+def test_a_price_many_guests_pay_is_usual(spark):
+    assert not any(r.unusual for r in scores(spark, [[10.0] * 8, [10.0] * 8 + [5.0] * 4, [10.0] * 8]))
+
+
+def test_copies_of_an_error_do_not_make_it_usual(spark):
+    day = dt.datetime(2024, 1, 1, 20)
+    rows = [(i, "Oak Btl", day + dt.timedelta(days=i), 10.0) for i in range(5)] + [(9, "Oak Btl", day + dt.timedelta(days=2), 99.0)] * 3
+    frame = spark.createDataFrame(rows, "line_id long, item string, sold_at timestamp_ntz, price double")
+    assert [r.line_id for r in price_anomaly_scores(frame).where("unusual").collect()] == [9, 9, 9]

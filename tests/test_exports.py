@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.sources import exports as X
 from pricetrail.sources import read_export_lines
@@ -59,3 +60,17 @@ def test_edge_cases(spark):
 def test_one_carriage_return_is_removed(spark):
     lines = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",), ("d\n\r",)], "line string")
     assert [r[0] for r in lines.select(X.strip_line()).collect()] == ["a\r", "b", "c", "d\n"]
+
+
+def test_time_patterns_ignore_the_session_zone(spark):
+    from pricetrail.sources.exports import parse_time
+
+    cells = spark.createDataFrame([("12.03.2023 02:30",), ("26.03.2023 02:30",), ("31.12.1969 23:59",), ("32.01.2023 10:00",), (None,)], "cell string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = [str(r[0]) for r in cells.select(parse_time(F.col("cell"), "dd.MM.yyyy HH:mm").cast("string")).collect()]
+            assert found == ["2023-03-12 02:30:00", "2023-03-26 02:30:00", "1969-12-31 23:59:00", "None", "None"], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

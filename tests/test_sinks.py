@@ -3,10 +3,11 @@
 import glob
 import os
 import tempfile
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
-from pricetrail.functions.names import joined_pieces, safe_file_name
+from pricetrail.functions.names import safe_file_name
 from pricetrail.plans import reports
 from pricetrail.sources.files import read_csv, read_latest_version, write_csv_per_name
 from tests.conftest import data_dir
@@ -14,6 +15,11 @@ from tests.conftest import data_dir
 REPORT = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string"
 
 
+def written_name(path, root):
+    """The name that the folders of a report file spell."""
+    return "".join(unquote(folder.split("=", 1)[1]) for folder in os.path.relpath(os.path.dirname(path), root).split("/"))
+
+
 def test_price_history_reports_read_back(spark):
     folder = f"{data_dir()}/odd"
     out = tempfile.mkdtemp(prefix="reports-")
@@ -21,11 +27,9 @@ def test_price_history_reports_read_back(spark):
     # Names are written whole, the longest in nested folders; items that share
     # a file name share the file.
     folders = glob.glob(f"{out}/histories/**/part-*.csv", recursive=True)
-    depth = folders[0].count("item_file")
-    pieces = ["item_file", *[f"item_file_{i}" for i in range(2, depth + 1)]]
-    per_item = read_csv(spark, f"{out}/histories", REPORT + "".join(f", {p} string" for p in pieces))
+    per_item = read_csv(spark, folders, REPORT)
     assert per_item.count() == history.count()
-    names = {r[0] for r in per_item.select(joined_pieces(*pieces)).collect()}
+    names = {written_name(path, f"{out}/histories") for path in folders}
     assert names == {r[0] for r in history.select(safe_file_name("item")).collect()}
     assert len(folders) == len(names)
     combined = read_csv(spark, f"{out}/Btl_Combined_Price_History.csv", REPORT)
@@ -62,9 +66,10 @@ def test_a_name_of_slashes_is_written_whole(spark):
     out = tempfile.mkdtemp(prefix="names-") + "/logs"
     rows = spark.createDataFrame([(name, 1), (name, 2), ("_.csv", 3)], "file string, n int")
     write_csv_per_name(rows, out, "file", ["n"])
-    pieces = ["file", *[f"file_{i}" for i in range(2, 6)]]
-    back = read_csv(spark, out, "n int" + "".join(f", {p} string" for p in pieces)).select(joined_pieces(*pieces), "n")
-    assert sorted(tuple(r) for r in back.collect()) == [("_.csv", 3), (name, 1), (name, 2)]
+    found = {written_name(path, out): path for path in glob.glob(f"{out}/**/part-*.csv", recursive=True)}
+    assert {own: [r[0] for r in read_csv(spark, path, "n int").collect()] for own, path in found.items()} == {name: [1, 2], "_.csv": [3]}
+    # A short name lies where it would lie without the long one.
+    assert os.path.dirname(found["_.csv"]) == f"{out}/file=_.csv"
 
 
 def test_upsert_goes_on_from_its_own_table(spark):
