@@ -40,14 +40,15 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def cover_tree(distances: np.ndarray) -> Node:
-    """The tree of all rows of a distance matrix.
+def cover_tree(units: np.ndarray) -> Node:
+    """The tree of all rows of ``units`` (unit vectors).
 
     The children of a node cover its rows with balls of half its radius;
-    their centres are further apart than that half.
+    their centres are further apart than that half.  Rows are compared with the
+    centres chosen above them only.
     """
-    everything = np.arange(len(distances))
-    root = Node(0, everything, float(distances[0].max()))
+    everything = np.arange(len(units))
+    root = Node(0, everything, float(_distance(units @ units[0]).max()))
     open_nodes = [root]
     while open_nodes:
         node = open_nodes.pop()
@@ -57,7 +58,7 @@ def cover_tree(distances: np.ndarray) -> Node:
         while len(left):
             # The node's centre comes first, so that every child is smaller.
             centre = node.centre if not node.children else int(left[0])
-            away = distances[centre, left]
+            away = _distance(units[left] @ units[centre])
             near = away <= half
             near |= left == centre
             child = Node(centre, left[near], float(away[near].max()) if near.sum() > 1 else 0.0)
@@ -72,7 +73,8 @@ def linked(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     least ``threshold``, as a matrix."""
     found = np.zeros((len(left), len(right)), dtype=bool)
     reach = float(_distance(np.array(threshold)))
-    pairs = [(cover_tree(_distance(left @ left.T)), cover_tree(_distance(right @ right.T)))]
+    tree = cover_tree(left)
+    pairs = [(tree, tree if right is left else cover_tree(right))]
     while pairs:
         one, other = pairs.pop()
         ones, others = one.children or [one], other.children or [other]
@@ -111,7 +113,8 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     other = one if within else rows[rows["side"] == 1]
     result = []
     if len(one) and len(other):
-        found = linked(np.stack(one["unit"]), np.stack(other["unit"]), threshold)
+        units = np.stack(one["unit"])
+        found = linked(units, units if within else np.stack(other["unit"]), threshold)
         if within:
             np.fill_diagonal(found, False)
         ids, others = one["vec_id"].to_numpy(), other["vec_id"].to_numpy()

@@ -10,7 +10,9 @@ are written as bytes.
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,8 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK = 16  # letters of a lattice; longer words are cut, and no piece is longer
+LONGEST_PIECE = 16
 WORDS_AT_ONCE = 200_000
+CELLS_AT_ONCE = 1 << 22  # letters of all lattices that are held at once
+TINY = 1e-150  # weights below it are raised again; only their shares matter
+WORD = re.compile(" *[^ ]+| +")  # a piece holds spaces only at its beginning
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x100000001B3)
 
@@ -51,11 +56,11 @@ class PieceLattice:
                 self.bytes_of[i] = bytes([i - self.first_byte])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.bytes_of[i] = piece.encode()
-                if len(piece) <= CHUNK:
+                if len(piece) <= LONGEST_PIECE:
                     pieces.append((piece, i, (10.0 - model.get_score(i)) ** -sharpness))
-        codes = self._codes([p for p, _, _ in pieces])
+        codes = self._codes([p for p, _, _ in pieces], LONGEST_PIECE)
         keys = np.zeros(len(pieces), dtype=np.uint64)
-        for i in range(CHUNK):
+        for i in range(LONGEST_PIECE):
             keys = np.where(codes[:, i] > 0, keys * BASE + codes[:, i], keys)
         keys *= GOLDEN  # spreads short pieces over all leading bits
         order = np.argsort(keys)
@@ -67,11 +72,11 @@ class PieceLattice:
         self.most = int(np.diff(self.begins).max())
 
     @staticmethod
-    def _codes(words: Sequence[str]) -> np.ndarray:
+    def _codes(words: Sequence[str], longest: int) -> np.ndarray:
         """Character codes, a row per word, with 0 for what is left.  NUL, which
         has no piece, is looked up as another character without one."""
         safe = [w.replace("\0", "\U0010ffff") if "\0" in w else w for w in words]
-        return np.array(safe, dtype=f"<U{CHUNK}").view(np.uint32).reshape(len(words), CHUNK).astype(np.uint64)
+        return np.array(safe, dtype=f"<U{longest}").view(np.uint32).reshape(len(words), longest).astype(np.uint64)
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the pieces, -1 if it is none."""
@@ -89,23 +94,29 @@ class PieceLattice:
 
         A character without a piece is an edge -2 of little weight.
         """
-        codes = self._codes(words)
         longest = max(map(len, words))
-        edges = np.full((len(words), longest + 1, longest), -1, dtype=np.int32)
+        most = min(longest, LONGEST_PIECE)
+        codes = self._codes(words, longest)
+        edges = np.full((len(words), longest + 1, most), -1, dtype=np.int32)
         keys = np.zeros((len(words), longest), dtype=np.uint64)
-        for size in range(1, longest + 1):
+        for size in range(1, most + 1):
             keys = keys[:, : longest - size + 1] * BASE + codes[:, size - 1 : longest]
             inside = codes[:, size - 1 : longest] > 0
             edges[:, size:, size - 1] = np.where(inside, self._find(keys * GOLDEN), -1)
         single = edges[:, 1:, 0]
-        single[(single < 0) & (codes[:, :longest] > 0)] = -2
+        single[(single < 0) & (codes > 0)] = -2
         reach = np.zeros((len(words), longest + 1))
         reach[:, 0] = 1  # forward: the total weight of all ways to each position
         shares = np.ones(edges.shape, dtype=np.float32)
         for end in range(1, longest + 1):
-            ways = (self._weights(edges[:, end, :end]) * reach[:, end - 1 :: -1][:, :end]).cumsum(axis=1)
+            begin = max(0, end - most)
+            ways = (self._weights(edges[:, end, : end - begin]) * reach[:, begin:end][:, ::-1]).cumsum(axis=1)
             reach[:, end] = ways[:, -1]
-            shares[:, end, :end] = ways / np.maximum(ways[:, -1:], 1e-300)
+            shares[:, end, : end - begin] = ways / np.maximum(ways[:, -1:], 1e-300)
+            if end > LONGEST_PIECE:
+                low = (reach[:, end] < TINY) & (reach[:, end] > 0)
+                if low.any():
+                    reach[low, begin : end + 1] /= reach[low, end][:, None]
         return edges, shares
 
     def _weights(self, edges: np.ndarray) -> np.ndarray:
@@ -140,10 +151,7 @@ class PieceLattice:
         lengths = np.array([len(word) for word in unique])
         counts = np.zeros(len(words), dtype=np.int64)
         drawn: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for low, high in ((0, 4), (4, 6), (6, 8), (8, 11), (11, CHUNK)):  # words of like length share a matrix
-            chosen = np.flatnonzero((lengths > low) & (lengths <= high))
-            if not len(chosen):
-                continue
+        for chosen in _alike(lengths):
             edges, shares = self.lattices(unique[chosen].tolist())
             local = np.full(len(unique), -1)
             local[chosen] = np.arange(len(chosen))
@@ -188,13 +196,25 @@ class PieceLattice:
         return b"".join([self.bytes_of[i] for i in ids]).decode()
 
 
+def _alike(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of words of like length, which share a matrix of bounded size."""
+    low = 0
+    for high in itertools.chain((4, 6, 8, 11, LONGEST_PIECE), (LONGEST_PIECE << i for i in itertools.count(1))):
+        if low >= lengths.max():
+            return
+        chosen = np.flatnonzero((lengths > low) & (lengths <= high))
+        at_once = max(1, CELLS_AT_ONCE // high)
+        yield from (chosen[i : i + at_once] for i in range(0, len(chosen), at_once))
+        low = high
+
+
 def _words(text: str) -> list[str]:
-    """The text cut before its spaces, and into chunks where it has none."""
+    """The text cut where a space follows another character; no piece lies
+    across such a place."""
+    if "  " in text or text.endswith(" "):
+        return WORD.findall(text)
     first, *rest = text.split(" ")
-    words = [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
-    if max(map(len, words), default=0) <= CHUNK:
-        return words
-    return [word[i : i + CHUNK] for word in words for i in range(0, len(word), CHUNK)]
+    return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
 
 _lattices: dict[tuple[str, float], PieceLattice] = {}

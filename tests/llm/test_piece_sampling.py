@@ -36,6 +36,37 @@ def test_segmentations_are_drawn_with_their_share():
     assert all(abs(drawn[ids] / 20000 - weight / total) < 0.015 for ids, weight in weights.items())
 
 
+def ways_through(lattice, text):
+    """Every segmentation of ``text`` with its weight."""
+    pieces = {lattice.bytes_of[i].decode(): (i, w) for i, w in zip(lattice.ids.tolist(), lattice.weights.tolist(), strict=True)}
+    found = {0: [((), 1.0)]}
+    for end in range(1, len(text) + 1):
+        found[end] = [
+            ((*ids, pieces[text[begin:end]][0]), weight * pieces[text[begin:end]][1])
+            for begin in range(end) if text[begin:end] in pieces for ids, weight in found[begin]
+        ]
+    return dict(found[len(text)])
+
+
+def test_long_words_and_indents_are_drawn_whole():
+    lattice = piece_lattice(MODEL, 4.0)  # sharp, so that few of the many ways are likely
+    for text in ("internationalisations", "    return"):
+        ways = ways_through(lattice, text)
+        total = sum(ways.values())
+        drawn = Counter(tuple(ids.tolist()) for ids in lattice.encode([text] * 10000, range(10000)))
+        assert set(drawn) <= set(ways)
+        for ids in sorted(ways, key=ways.get)[-20:]:
+            assert abs(drawn[ids] / 10000 - ways[ids] / total) < 0.02
+    across = [ids for ids in lattice.encode(["internationalisations"] * 500, range(500)) if 16 not in itertools.accumulate(len(lattice.bytes_of[i]) for i in ids)]
+    assert across  # pieces lie across the sixteenth letter
+
+
+def test_very_long_word():
+    lattice, text = piece_lattice(MODEL, 1.0), "abcdefghij" * 3000
+    (ids,) = lattice.encode([text], [1])
+    assert lattice.decode(ids.tolist()) == text and len(ids) < len(text)
+
+
 def test_rows_are_segmented_alike_wherever_they_run(spark):
     texts = ["The same words, again and again. " * 40, "x" * 5000, None, "", "  two  spaces \n", "The same words, again and again. " * 40]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece_ids string")
