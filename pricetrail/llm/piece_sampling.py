@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LONGEST_PIECE = 16
 WORDS_AT_ONCE = 200_000
