@@ -2,15 +2,16 @@
 
 The tree is split level by level.  Every node of a level is cut at the
 weighted median of the dimension that is widest within it; the medians of all
-nodes are found together by a few histogram passes over a narrow table, so the
-driver sees at most 1,024 sums per node and no task sees a whole node.
+nodes are found together by a few histogram passes over a narrow table.  Nodes
+and their sums stay in tables, so the driver sees totals only and no task sees a
+whole node.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,52 +22,45 @@ STEP = 10  # bits settled by one histogram pass
 GROUP_PASSES = 4  # passes over the dimension (20 bits) and the text's hash (20 bits)
 ALL_PASSES = 6  # then over the row's own hash, for groups too heavy to stay whole
 SHARDS = 8
+FEW_NODES = 1024  # tables of more tree nodes are joined without a broadcast
 
 
-def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A table of a row per tree node."""
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
-
-
-def _medians(rows: DataFrame, tolerance: float) -> dict[int, int]:
-    """Per node the cut of ``cut_key`` that halves its bytes.
+def _medians(rows: DataFrame, tolerance: float, nodes: int) -> DataFrame:
+    """Per ``node`` the ``cut`` of ``cut_key`` that halves its bytes.
 
     A pass narrows each median to one of 1,024 bins.  Rows with one text share
     all but the last 20 bits, so a cut between texts is taken as soon as the
     text it would divide weighs no more than ``tolerance``.
     """
-    spark = rows.sparkSession
-    half: dict[int, float] = {}
-    open_nodes: dict[int, tuple[int, float]] = {}  # node: (leading bits, bytes left of them)
-    cuts: dict[int, int] = {}
+    by_node = Window.partitionBy("node")  # at most 1,024 bins
+    part = rows.select("node", "cut_key", "size", F.lit(0).cast("long").alias("before"), F.lit(None).cast("double").alias("half"))
+    settled = []
     for step in range(1, ALL_PASSES + 1):
         shift = STEP * (ALL_PASSES - step)
-        part = rows
-        if step > 1:
-            table = _small_table(
-                spark, [{"node": n, "lead": b} for n, (b, _) in open_nodes.items()], "node:int,lead:bigint"
-            )
-            part = rows.join(F.broadcast(table), "node").where(F.shiftright("cut_key", shift + STEP) == F.col("lead"))
-        sums = part.groupBy("node", F.shiftright("cut_key", shift).alias("bin")).agg(F.sum("size").alias("size"))
-        bins: dict[int, list[tuple[int, int]]] = {}
-        for r in sums.collect():
-            bins.setdefault(r["node"], []).append((r["bin"], r["size"]))
-        for node, found in bins.items():
-            left = open_nodes.get(node, (0, 0.0))[1]
-            half.setdefault(node, sum(size for _, size in found) / 2)
-            for lead, size in sorted(found):
-                if left + size >= half[node]:
-                    break
-                left += size
-            if step == ALL_PASSES or (step >= GROUP_PASSES and size <= tolerance):
-                after = left + size - half[node] < half[node] - left
-                cuts[node] = (lead + after) << shift
-                open_nodes.pop(node, None)
-            else:
-                open_nodes[node] = (lead, left)
-        if not open_nodes:
-            break
-    return cuts
+        bins = part.groupBy("node", "before", "half", F.shiftright("cut_key", shift).alias("bin")).agg(F.sum("size").alias("size"))
+        upto = F.col("before") + F.sum("size").over(by_node.orderBy("bin"))
+        sums = bins.select(
+            "node", "bin", "size", upto.alias("upto"), F.coalesce("half", F.sum("size").over(by_node) / 2).alias("half")
+        )
+        # The first bin that reaches half of the node's bytes holds the median.
+        found = sums.where(F.col("upto") >= F.col("half")).groupBy("node").agg(F.min(F.struct("bin", "size", "upto", "half")).alias("at"))
+        found = found.select("node", "at.*").withColumn("before", F.col("upto") - F.col("size"))
+        if step >= GROUP_PASSES:
+            found = found.checkpoint()
+            done = F.lit(step == ALL_PASSES) | (F.col("size") <= tolerance)
+            past = F.col("upto") - F.col("half") < F.col("half") - F.col("before")
+            settled.append(found.where(done).select("node", F.shiftleft(F.col("bin") + past.cast("long"), shift).alias("cut")))
+            found = found.where(~done)
+            if found.isEmpty():
+                break
+        leads = found.select("node", "before", "half", F.col("bin").alias("lead"))
+        part = rows.join(_if_few(leads, nodes), "node").where(F.shiftright("cut_key", shift) == F.col("lead"))
+    return reduce(DataFrame.union, settled)
+
+
+def _if_few(table: DataFrame, nodes: int) -> DataFrame:
+    """``table``, with a row per tree node, sent to every task only if it is small."""
+    return F.broadcast(table) if nodes <= FEW_NODES else table
 
 
 def kd_shards(
@@ -118,23 +112,22 @@ def kd_shards(
         "row_key", "size", "carried", F.col("group_hash").bitwiseAND(low20).alias("group_bits"),
         F.xxhash64("row_key").bitwiseAND(low20).alias("row_bits"), *[scaled(n) for n in names], "node",
     )
-    for _ in range(levels):
-        spans = placed.groupBy("node").agg(*[(F.max(n) - F.min(n)).alias(n) for n in names]).collect()
-        widest = [{"node": r["node"], "dim": max(range(len(names)), key=lambda i: r[names[i]])} for r in spans]
-        along = F.element_at(F.array(*names), F.col("dim") + 1)
-        keyed = placed.join(F.broadcast(_small_table(spark, widest, "node:int,dim:int")), "node").withColumn(
+    for level in range(levels):
+        nodes = 1 << level
+        spans = placed.groupBy("node").agg(F.array(*[F.max(n) - F.min(n) for n in names]).alias("spans"))
+        widest = spans.select("node", F.array_position("spans", F.array_max("spans")).cast("int").alias("dim")).checkpoint()
+        along = F.element_at(F.array(*names), F.col("dim"))
+        keyed = placed.join(_if_few(widest, nodes), "node").withColumn(
             "cut_key", F.shiftleft(along, 40) + F.shiftleft("group_bits", 20) + F.col("row_bits")
         )
-        cuts = _small_table(
-            spark,
-            [{"node": n, "cut": c} for n, c in _medians(keyed, target / 16).items()],
-            "node:int,cut:bigint",
-        )
+        cuts = _medians(keyed, target / 16, nodes)
         placed = (
-            keyed.join(F.broadcast(cuts), "node")
+            keyed.join(_if_few(cuts, nodes), "node")
             .withColumn("node", F.col("node") * 2 + (F.col("cut_key") >= F.col("cut")).cast("int"))
             .drop("dim", "cut", "cut_key")
         )
+        if nodes > FEW_NODES:
+            placed = placed.checkpoint()
     numbered = _numbered(placed.select("row_key", "size", "carried", F.col("node").alias("shard")))
     return numbered.select("row_key", "size", "shard", "slot", *[F.col(f"carried.{n}") for n in carried or {}])
 
@@ -149,10 +142,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
         "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
     )
     index = F.row_number().over(Window.partitionBy("shard", "block").orderBy("row_key")) - 1
-    # ``starts`` has a row per shard and block, however many rows there are.
+    # The rows already lie by shard and block, so this join moves none of them again.
     return (
         rows.withColumn("index", index)
-        .join(F.broadcast(starts), ["shard", "block"])
+        .join(starts, ["shard", "block"])
         .select("row_key", "size", "carried", "shard", (F.col("start") + F.col("index")).alias("slot"))
     )
 
