@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators.components import connected_components
@@ -22,7 +22,7 @@ from pricetrail.settings import checkpoint_root
 
 THRESHOLD = 0.93
 BLOCK_ROWS = 2048  # vectors of one ball that a task takes from either side
-MOST_PIVOTS = 64  # per label; only pivots are sent to every task
+MOST_PIVOTS = 64  # per label
 SLACK = 1e-9  # distances are rounded; cosines decide in doubt
 
 
@@ -127,33 +127,38 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def _nearest_pivot(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``ball`` (the nearest pivot of the label) and ``away`` (the distance
-    to it).  Labels of at most ``block_rows`` vectors have one pivot."""
-    sizes = {r["label"]: r["count"] for r in vectors.groupBy("label").count().collect()}
-    wanted = {label: min(MOST_PIVOTS, -(-n // block_rows)) for label, n in sizes.items()}
+    """Add ``ball`` (the nearest pivot of the label), ``away`` (the distance to
+    it) and ``pivot``.  Labels of at most ``block_rows`` vectors have one pivot.
+
+    A label's vectors are dealt to chunks, each of which meets all its pivots.
+    """
+    rows = F.count(F.lit(1))
+    sizes = vectors.groupBy("label").agg(
+        F.least(F.ceil(rows / block_rows), F.lit(MOST_PIVOTS)).alias("wanted"), F.ceil(rows / (4 * block_rows)).alias("chunks")
+    ).checkpoint()
     order = F.struct(F.xxhash64("vec_id"), "vec_id", "unit")
     drawn = vectors.groupBy("label", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(MOST_PIVOTS)).alias("draw")).agg(
-        F.min(order)["unit"].alias("unit")
+        F.min(order)["unit"].alias("pivot")
+    )
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1  # of at most 64 draws
+    pivots = drawn.withColumn("ball", place).join(sizes, "label").where(F.col("ball") < F.col("wanted"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    pivots = pivots.select(F.col("label").alias("pivot_label"), every_chunk.alias("pivot_chunk"), "ball", "pivot")
+    dealt = vectors.join(sizes.select("label", "chunks"), "label").select(
+        *vectors.columns, F.pmod(F.xxhash64("vec_id", F.lit(3)), "chunks").alias("chunk")
     )
-    pivots: dict[int, np.ndarray] = {}
-    for r in drawn.orderBy("label", "draw").collect():
-        held = pivots.get(r["label"], np.zeros((0, len(r["unit"]))))
-        if len(held) < wanted[r["label"]]:
-            pivots[r["label"]] = np.vstack([held, r["unit"]])
-
-    @F.pandas_udf("ball int, away double, pivot array<double>")
-    def nearest(labels: pd.Series, units: pd.Series) -> pd.DataFrame:
-        balls, away = np.zeros(len(labels), dtype=np.int32), np.zeros(len(labels))
-        chosen = np.empty(len(labels), dtype=object)
-        for label, at in labels.groupby(labels).groups.items():
-            at = labels.index.get_indexer(at)
-            cosines = np.stack(units.iloc[at]) @ pivots[label].T
-            balls[at], away[at] = cosines.argmax(axis=1), _distance(cosines.max(axis=1))
-            for i in at:
-                chosen[i] = pivots[label][balls[i]]
-        return pd.DataFrame({"ball": balls, "away": away, "pivot": chosen})
-
-    return vectors.withColumn("nearest", nearest.asNondeterministic()("label", "unit")).select("*", "nearest.*").drop("nearest")
+
+    def nearest(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        pivots = pivots.sort_values("ball", ignore_index=True)
+        if rows.empty:
+            return rows.assign(ball=[], away=[], pivot=[]).drop(columns="chunk")
+        cosines = np.stack(rows["unit"]) @ np.stack(pivots["pivot"]).T
+        balls = cosines.argmax(axis=1)
+        found = rows.assign(ball=balls, away=_distance(cosines.max(axis=1)), pivot=pivots["pivot"].to_numpy()[balls])
+        return found.drop(columns="chunk")
+
+    schema = "vec_id long, label string, unit array<double>, copies long, ball int, away double, pivot array<double>"
+    return dealt.groupBy("label", "chunk").cogroup(pivots.groupBy("pivot_label", "pivot_chunk")).applyInPandas(nearest, schema)
 
 
 def near_vectors(
@@ -165,16 +170,17 @@ def near_vectors(
     Vectors are linked when their labels are equal and their cosine is at
     least ``threshold``.  Null, zero and partly null or non-finite vectors and
     rows without label are linked with nothing.  Equal vectors of a label are
-    compared once and counted as often as they occur.  Vectors of a label must
-    have equal lengths.
+    compared once and counted as often as they occur.  Vectors of different
+    lengths are never linked.
     """
     checkpoint_root(vectors.sparkSession)
     wide = F.transform("embedding", lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda total, x: total + x * x))
     finite = (norm > 0) & (norm < float("inf"))  # null when an element is null
     usable = vectors.where(F.col("label").isNotNull()).select("vec_id", "label", wide.alias("wide")).where(finite)
+    label = F.concat_ws(":", F.size("wide").cast("string"), F.col("label").cast("string")).alias("label")
     keyed = usable.select(
-        "vec_id", "label", F.transform("wide", lambda x: x / norm).alias("unit"),
+        "vec_id", label, F.transform("wide", lambda x: x / norm).alias("unit"),
         F.xxhash64("wide").alias("key"), F.xxhash64(F.lit(1), "wide").alias("key2"),
     )
     key = ["label", "key", "key2"]

@@ -1,5 +1,6 @@
 import numpy as np
 
+from pricetrail.llm import cover_tree
 from pricetrail.llm.cover_tree import linked, near_vectors
 
 
@@ -44,6 +45,31 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_lengths_never_mix_and_many_small_labels(spark):
+    rows = [(i, [1.0, 0.5 * (i % 2)] + [0.0] * (i % 3), i // 12) for i in range(240)]
+    links, component = {}, {}
+    for length in (2, 3, 4):
+        found = brute([r for r in rows if len(r[1]) == length], 0.93)
+        links, component = links | found[0], component | found[1]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long")
+    result = near_vectors(frame).collect()
+    assert {r.vec_id: r.n_links for r in result} == links
+    assert {r.vec_id: r.component_id for r in result} == component
+
+
+def test_clustered_vectors_need_few_cosines(monkeypatch):
+    """A tree compares a row with the centres above it, not with all rows."""
+    rng = np.random.default_rng(8)
+    points = np.repeat(rng.normal(size=(40, 16)), 50, axis=0) + rng.normal(size=(2000, 16)) * 0.01
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    counted = []
+    distance = cover_tree._distance
+    monkeypatch.setattr(cover_tree, "_distance", lambda cosines: counted.append(np.size(cosines)) or distance(cosines))
+    found = linked(points, points, 0.93)
+    assert (found == (points @ points.T >= 0.93)).all()
+    assert sum(counted) < len(points) ** 2 / 8
+
+
 def test_walking_two_trees_finds_every_pair():
     rng = np.random.default_rng(7)
     for spread in (0, 0.01, 0.1, 1):
