@@ -24,7 +24,9 @@ from pricetrail.settings import checkpoint_root
 
 BINS = 128
 RANGE_ROWS = 256  # rows of one range of ids; a task takes about four ranges
-MOST_RANGES = 4096
+MOST_RANGES = 1 << 16  # their bounds travel with every task, half a megabyte at most
+# Scripts written without spaces (Thai to Myanmar, Khmer, kana and Han): each character is a word.
+WORD_BREAK = r"\s+|(?<=[\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF])"
 HEX_PART = 15  # a long holds 15 hexadecimal digits of a digest
 
 
@@ -54,7 +56,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], sides: Mapping[str, str]
     """
     fixed = len(carried)
     names = list(sides)
-    words = F.split(F.coalesce("_text", F.lit("")), r"\s+")
+    words = F.split(F.coalesce("_text", F.lit("")), WORD_BREAK)
     listed = texts.select(
         *keys,
         F.array(*[c.cast("long") for c in carried.values()]).alias("_carried"),
@@ -89,6 +91,11 @@ def as_text(samples: Column) -> Column:
     return F.lower(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 6, "0")), ""))
 
 
+def _numbers(values: list[int], kind: str = "bigint") -> Column:
+    """One constant array, however long the list is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add next_id and next_text: the document with the next smaller doc_id,
     after the smallest that with the largest.
@@ -101,8 +108,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = ids.count()
     bits = min(int(math.log2(MOST_RANGES)), max(0, math.ceil(math.log2(max(1, rows / RANGE_ROWS)))))
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = ids.agg(F.percentile_approx("doc_id", shares or [0.5], 100_000)).first()[0] or [0]
-    bounds = F.array(*[F.lit(b).cast("long") for b in [*bounds[: len(shares)], (1 << 63) - 1]])
+    bounds = ids.agg(F.percentile_approx("doc_id", shares or [0.5], max(100_000, 8 << bits))).first()[0] or [0]
+    bounds = _numbers([*bounds[: len(shares)], (1 << 63) - 1])
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))]) if bits else F.array().cast("array<int>")
     # Binary search: how many bounds are not above the id.
     place = F.aggregate(
@@ -111,8 +118,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     tops = {r["range"]: r["top"] for r in ids.groupBy(place).agg(F.max("doc_id").alias("top")).collect()}
     filled = sorted(tops)
     after = dict(zip(filled, [*filled[1:], *filled[:1]], strict=True))
-    top = F.array(*[F.lit(tops.get(i)).cast("long") for i in range(1 << bits)])
-    guest_at = F.array(*[F.lit(after.get(i, 0)) for i in range(1 << bits)])
+    # Empty ranges are never looked up.
+    top = _numbers([tops.get(i, 0) for i in range(1 << bits)])
+    guest_at = _numbers([after.get(i, 0) for i in range(1 << bits)], "int")
     here = F.struct(F.col("range"), F.lit(False).alias("guest"))
     there = F.struct(F.element_at(guest_at, F.col("range") + 1).alias("range"), F.lit(True).alias("guest"))
     sent = docs.select("doc_id", "text", place).select(
@@ -121,7 +129,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         F.inline(F.when(F.col("doc_id") == F.element_at(top, F.col("range") + 1), F.array(here, there)).otherwise(F.array(here))),
     )
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
-    parts = max(1, (4 + rows // RANGE_ROWS) // 4)
+    parts = max(1, min(1 << bits, (4 + rows // RANGE_ROWS) // 4))
     return (
         sent.repartition(parts, "range")
         .select("*", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))

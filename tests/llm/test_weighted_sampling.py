@@ -53,6 +53,16 @@ def test_likeness_estimates_the_generalised_jaccard_similarity(spark):
     assert max(map(abs, errors)) < 0.17 and abs(sum(errors)) / len(errors) < 0.02
 
 
+def test_texts_without_spaces_are_compared_by_character_pairs(spark):
+    rng = random.Random(9)
+    draw = lambda n: "".join(chr(rng.randint(0x4E00, 0x6E00)) for _ in range(n))
+    one = draw(900)
+    df = spark.createDataFrame([(1, one, one[:600] + draw(300)), (2, one, draw(900))], "id long, a string, b string").repartition(2, "id")
+    marks = fingerprints(df, ["id"], {"x": "a", "y": "b"}, {})
+    near = {r.id: r.near for r in marks.select("id", likeness(F.col("x"), F.col("y")).alias("near")).collect()}
+    assert 0.35 < near[1] < 0.65 and near[2] < 0.05  # 600 of 1,200 pairs are common
+
+
 def test_empty_and_single_tables(spark, tmp_path):
     for name, rows in (("none", []), ("one", [(5, "just one text")])):
         spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
