@@ -11,9 +11,10 @@ the first is kept.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,7 @@ class Templates:
         self.names = [OPEN]
         self.rows = np.zeros((0, 0), dtype=np.int32)
         self.size = 0
+        self.listed: defaultdict[tuple[int, int], set[int]] = defaultdict(set)  # templates by a place and its word
 
     def add(self, line: str) -> int:
         """The number of the template that ``line`` joins or starts."""
@@ -50,17 +52,20 @@ class Templates:
             if word not in self.words:
                 self.words[word] = len(self.names)
                 self.names.append(word)
-        row = np.array([self.words[word] for word in found], dtype=np.int32)
-        if self.size:
-            rows = self.rows[: self.size]
+        numbers = [self.words[word] for word in found]
+        row = np.array(numbers, dtype=np.int32)
+        near = sorted(set().union(*[self.listed[place] for place in enumerate(numbers) if place in self.listed]))
+        if near:
+            rows = self.rows[near]
             same = ((rows == row) & (rows != 0)).sum(axis=1)
-            fixed = (rows != 0).sum(axis=1)
-            # At least half of the places stay fixed, or a template would fit any line.
-            fits = np.where((same >= ALIKE * fixed) & (2 * same >= len(row)), same, -1)
+            fits = np.where(same >= _least_same((rows != 0).sum(axis=1), len(row)), same, -1)
             best = int(fits.argmax())
             if fits[best] >= 0:
-                self.rows[best][self.rows[best] != row] = 0
-                return best
+                differs = (rows[best] != row) & (rows[best] != 0)
+                if differs.any():
+                    self.rows[near[best]][differs] = 0
+                    self._list(near[best])
+                return near[best]
         if self.size == len(self.rows):
             grown = np.zeros((max(4, 2 * self.size), len(row)), dtype=np.int32)
             if self.size:
@@ -68,38 +73,56 @@ class Templates:
             self.rows = grown
         self.rows[self.size] = row
         self.size += 1
+        self._list(self.size - 1)
         return self.size - 1
 
+    def _list(self, number: int) -> None:
+        """List a template under so many of its fixed places that every line
+        that fits it has the word of one of them, rare words first."""
+        row = self.rows[number]
+        fixed = np.flatnonzero(row)[::-1]
+        places = list(zip(fixed.tolist(), row[fixed].tolist(), strict=True))
+        places.sort(key=lambda place: len(self.listed[place]) if place in self.listed else 0)
+        for place in places[: max(0, len(places) - int(_least_same(len(places), len(row))) + 1)]:
+            self.listed[place].add(number)
+
     def text(self, number: int) -> str:
         return " ".join([self.names[i] for i in self.rows[number]])
 
 
+def _least_same(fixed: np.ndarray | int, n_words: int) -> np.ndarray:
+    """In how many places a line must agree with a template of ``fixed`` places.
+
+    At least half of all places stay fixed, or a template would fit any line.
+    """
+    return np.maximum(np.ceil(ALIKE * np.asarray(fixed)), n_words / 2)
+
+
 def _is_filled(line: Column) -> Column:
     return F.octet_length(F.ltrim(line, F.lit(" \t\r\f\v"))) > 0
 
 
 def _merged(lines: DataFrame, groups: list[str]) -> DataFrame:
-    """Add ``template`` to ``lines`` (leaf, part, line), merging lines that are
-    equal in ``groups``.
+    """leaf, key and template of ``lines`` (leaf, part, key, line), merging lines
+    that are equal in ``groups``.
 
     A partition's lines come sorted, so one group's templates are held at a time.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, str]]:
         every = (row for batch in batches for row in batch.itertuples(index=False))
-        names, done = ["leaf", "part", "line", "template"], []
         for _, group in groupby(every, key=lambda row: tuple(getattr(row, name) for name in groups)):
             templates = Templates()
-            placed = [(row.leaf, row.part, row.line, templates.add(row.line)) for row in group]
+            numbers = [(row.leaf, row.key, templates.add(row.line)) for row in group]
             texts = [templates.text(i) for i in range(templates.size)]
-            done += [(*row[:3], texts[row[3]]) for row in placed]
-            if len(done) >= ROWS_AT_ONCE:
-                yield pd.DataFrame(done, columns=names)
-                done = []
-        yield pd.DataFrame(done, columns=names)
+            yield from ((leaf, key, texts[number]) for leaf, key, number in numbers)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched(placed(batches), ROWS_AT_ONCE):
+            yield pd.DataFrame(some, columns=["leaf", "key", "template"])
 
-    sorted_lines = lines.select("leaf", "part", "line").repartition(*groups).sortWithinPartitions(*groups, "line")
-    return sorted_lines.mapInPandas(rows, "leaf long, part int, line string, template string").checkpoint()
+    sorted_lines = lines.select("leaf", "part", "key", "line").repartition(*groups).sortWithinPartitions(*groups, "line")
+    return sorted_lines.mapInPandas(rows, "leaf long, key long, template string").checkpoint()
 
 
 def _passages(lines: DataFrame, least_repeated_words: int) -> DataFrame:
@@ -189,13 +212,12 @@ def recurring_lines(
     likely = possibly_in(lines.select("leaf", "key", "line"), shared_leaves, "leaf")
     distinct = likely.join(leaves, "leaf", "left_semi").groupBy("leaf", "key").agg(F.any_value("line").alias("line"))
     parts = _merged(distinct.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")), ["leaf", "part"])
-    whole = _merged(
-        parts.select("leaf", F.lit(0).alias("part"), F.col("template").alias("line")).distinct(), ["leaf"]
-    ).select("leaf", F.col("line").alias("part_template"), "template")
+    part_templates = parts.select("leaf", F.lit(0).alias("part"), F.xxhash64("template").alias("key"), F.col("template").alias("line"))
+    whole = _merged(part_templates.distinct(), ["leaf"])
     named = (
-        parts.withColumnRenamed("template", "part_template")
-        .join(whole, ["leaf", "part_template"])
-        .select("leaf", F.xxhash64("line").alias("key"), F.xxhash64("leaf", "template").alias("template_key"))
+        parts.select("leaf", F.col("key").alias("line_key"), F.xxhash64("template").alias("key"))
+        .join(whole, ["leaf", "key"])
+        .select("leaf", F.col("line_key").alias("key"), F.xxhash64("leaf", "template").alias("template_key"))
         .checkpoint()
     )
     found = possibly_in(places, shared_leaves, "leaf").join(named, ["leaf", "key"]).select("doc_id", "line_no", "n_words", "template_key")

@@ -100,3 +100,18 @@ def test_lines_of_a_template_leave_its_other_places_open():
     lines = ["user ann has logged in from home", "user bob has logged in from work", "one two three four five six seven"]
     assert [templates.add(line) for line in lines] == [0, 0, 1]
     assert templates.text(0) == "user <*> has logged in from <*>" and templates.text(1) == lines[2]
+
+
+@given(st.integers(1, 12).flatmap(lambda n: st.lists(st.lists(st.sampled_from(["<*>", "a", "b", "c", "d"]), min_size=n, max_size=n), max_size=40)))
+@settings(max_examples=300, deadline=None)
+def test_lines_join_the_template_most_like_them(lines):
+    """Compare with looking at every template."""
+    templates, rows = Templates(), []
+    for line in lines:
+        alike = [sum(a == b != "<*>" for a, b in zip(row, line, strict=True)) for row in rows]
+        fixed = [sum(word != "<*>" for word in row) for row in rows]
+        fits = [i for i in range(len(rows)) if alike[i] >= 0.7 * fixed[i] and 2 * alike[i] >= len(line)]
+        best = max(fits, key=lambda i: (alike[i], -i), default=len(rows))
+        rows[best:best + 1] = [[a if a == b else "<*>" for a, b in zip(rows[best], line, strict=True)] if fits else line]
+        assert templates.add(" ".join(line)) == best
+        assert templates.text(best) == " ".join(rows[best])
