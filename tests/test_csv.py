@@ -1,14 +1,17 @@
 """Sales CSV files written by the test (made-up sales)."""
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 import tempfile
 
 import pytest
 
 from pricetrail.operators import history
 from pricetrail.plans.reports import price_history_from_csv
-from pricetrail.sources.csv import read_sales_csv
+from pricetrail.sources.csv import join_broken_lines, read_sales_csv
 
 TEXT = (
     "Payment,Item,Date,Price,Extra,Day_Date,Table\n"
@@ -63,3 +66,30 @@ def test_reports_straight_from_csv_files(spark):
     assert spark.read.parquet(f"{out}/quarantine").select("reason").first()[0] == "field_count"
     with pytest.raises(Exception):
         price_history_from_csv(spark, "/nonexistent/sales.csv", out)
+
+
+def test_line_breaks_in_quoted_fields(spark):
+    broken = 'Card,"Elm ""Old""\nBtl, large",2024-03-04 20:00:00,12.5,"a\n\nb",2024-03-04,7\n'
+    found = {r.item: r for r in read_sales_csv(spark, write(TEXT + broken + TEXT.split("\n")[1] + "\n")).collect()}
+    elm = found['Elm "Old"\nBtl, large']
+    assert (elm.price, elm.table_no, elm.Extra, elm.payment) == (12.5, 7, "a\n\nb", "Card")
+    assert len(found) == 3
+
+
+def test_records_are_those_of_a_csv_parser(spark):
+    """Compare with Python's parser, in blocks of three lines."""
+    rng = random.Random(6)
+    cells = ["a", "", 'b"c', '"d"', '"e,f"', '"g\nh"', '"\n\n"', '"i""\n""j"', '"",\n', '"k\nl\nm\nn\no"']
+    files = {f"f{i}": "\n".join(",".join(rng.choices(cells, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 12))) + "\n" for i in range(60)}
+    rows = [(name, no, line) for name, text in files.items() for no, line in enumerate(text[:-1].split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "export_file string, line_no long, line string")
+    found: dict[str, list] = {}
+    for r in sorted(join_broken_lines(lines, block_lines=3).collect()):
+        found.setdefault(r.export_file, []).append(next(csv.reader(io.StringIO(r.line, newline="")), []))
+    assert found == {name: list(csv.reader(io.StringIO(text, newline=""))) for name, text in files.items()}
+
+
+def test_a_quote_that_is_never_closed_joins_nothing(spark):
+    lines = [("f", 1, 'a,"b'), ("f", 2, 'c"'), ("f", 3, 'd,"e'), ("f", 4, "g"), ("f", 5, "h")]
+    found = join_broken_lines(spark.createDataFrame(lines, "export_file string, line_no long, line string"), block_lines=2)
+    assert sorted((r.line_no, r.line) for r in found.collect()) == [(1, 'a,"b\nc"'), (3, 'd,"e'), (4, "g"), (5, "h")]
