@@ -46,10 +46,12 @@ def daily_prices(history: DataFrame, last_day: dt.date | str | Column) -> DataFr
 
     Each covering row is expanded into its days (capped at ``last_day``), and
     where rows overlap the preferred one wins; the expansion is proportional to
-    the output, and the choice is a map-side combined aggregate.
+    the output, and the choice is a map-side combined aggregate.  The rows are dealt
+    out first, as a history that fits one task can grow a thousandfold here.
     """
     last = last_day if isinstance(last_day, Column) else F.lit(last_day).cast("date")
-    rows = covering_rows(history).where(F.col("valid_from") <= last)
+    tasks = history.sparkSession.sparkContext.defaultParallelism
+    rows = covering_rows(history).where(F.col("valid_from") <= last).repartition(tasks)
     days = rows.select(
         "item",
         "price",
@@ -66,8 +68,8 @@ def off_list_sales(ledger: DataFrame, history: DataFrame) -> DataFrame:
     """Sales charged at a price other than the stored price in force that day.
 
     The stored history is expanded to daily prices up to the last sale date and
-    joined to the sales on (item, date), an equi-join that Spark can shuffle or
-    broadcast and whose skewed keys adaptive execution can split.
+    joined to the sales on (item, date).  Both sides are sorted and merged: a few
+    stored rows can stand for years of days, so the prices are never broadcast.
     """
     sales = ledger.where(F.col("item").isNotNull() & F.col("sold_at").isNotNull()).select(
         "line_id", "item", "sold_at", "price", sale_date("sold_at").alias("price_date")
@@ -76,7 +78,7 @@ def off_list_sales(ledger: DataFrame, history: DataFrame) -> DataFrame:
     listed = daily_prices(history, last).select(
         "item", "price_date", F.col("price").alias("list_price")
     )
-    joined = sales.join(listed, ["item", "price_date"])
+    joined = sales.join(listed.hint("merge"), ["item", "price_date"])
     differs = price_differs(clean_price("price"), F.col("list_price"))
     ratio = F.when(
         F.col("price").isNotNull()
