@@ -133,13 +133,19 @@ def receipt_prices(ledger: DataFrame, charges: DataFrame) -> DataFrame:
 
 def price_leakage(ledger: DataFrame, charges: DataFrame, history: DataFrame) -> DataFrame:
     """Per item and month the money lost to prices below the list price of the
-    day and to discounts; voids and lines without either price are left out."""
+    day and to discounts; voids and lines without either price are left out.
+
+    The daily list prices are merged with the lines and never broadcast, as a few
+    stored rows can stand for years of days.
+    """
     last = ledger.agg(F.max(F.to_date("sold_at"))).scalar()
     listed = daily_prices(history.withColumn("price", clean_price("price")), last).select(
         "item", "price_date", F.col("price").alias("list_price")
     )
     lines = with_defaults(charged_lines(ledger, charges)).where(F.col("price") >= 0)
-    found = lines.withColumn("price_date", sale_date("sold_at")).join(listed.where("list_price IS NOT NULL"), ["item", "price_date"])
+    found = lines.withColumn("price_date", sale_date("sold_at")).join(
+        listed.where("list_price IS NOT NULL").hint("merge"), ["item", "price_date"]
+    )
     below, quantity = F.col("price") < F.col("list_price"), F.col("quantity")
     return found.groupBy("item", F.trunc("price_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
