@@ -3,6 +3,9 @@ discount, one row per line)."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +73,23 @@ def revenue_subtotals(ledger: DataFrame, charges: DataFrame) -> DataFrame:
     the finest level; the others are made of these rows.
 
     Receipts are counted once per group.  For this each line is marked as its
-    receipt's first in each kind of group, and the marks are added up like money.
+    receipt's first in each kind of group, and the marks are added up like money.  A
+    receipt's lines in order of date and of item give all marks, as months follow dates.
     """
     lines = with_defaults(charged_lines(ledger, charges)).where(F.col("price").isNotNull())
     lines = lines.withColumn("month", F.trunc("business_date", "month")).repartition("receipt_no")
+    receipt, every = Window.partitionBy("receipt_no"), ["month", "business_date", "item"]
+    by_date = F.lag(F.struct(*every)).over(receipt.orderBy("business_date", "item"))
+    by_item = F.lag(F.struct(*every)).over(receipt.orderBy("item", "business_date"))
+    before = {level: by_item if level in ("item", "month_item") else by_date for level in LEVELS}
     first = {
-        level: F.row_number().over(Window.partitionBy("receipt_no", *columns).orderBy("line_id")) == 1 for level, columns in LEVELS.items()
+        level: reduce(or_, [~F.col(c).eqNullSafe(before[level][c]) for c in columns], before[level].isNull()) for level, columns in LEVELS.items()
     }
     marked = lines.select("*", *[mark.cast("long").alias(f"first_{level}") for level, mark in first.items()])
     marks = [f"first_{level}" for level in LEVELS]
     cells = marked.groupBy("month", "business_date", "item").agg(
         *[total.alias(name) for name, total in _money().items()], *[F.sum(mark).alias(mark) for mark in marks]
     )
-    every = ["month", "business_date", "item"]
     code = {level: sum(4 >> i for i, c in enumerate(every) if c not in columns) for level, columns in LEVELS.items()}
     sums = cells.groupingSets([[F.col(c) for c in columns] for columns in LEVELS.values()], *[F.col(c) for c in every]).agg(
         F.grouping_id().alias("code"), *[F.sum(name).alias(name) for name in ("units", "revenue", "discounts", "voided", *marks)]
