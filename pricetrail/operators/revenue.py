@@ -15,10 +15,16 @@ from pricetrail.operators.stored import daily_prices
 
 def charged_lines(ledger: DataFrame, charges: DataFrame) -> DataFrame:
     """Each distinct line once, with its quantity and discount (null when the
-    line has no charges); NaN prices are null."""
-    lines = ledger.select(
-        "line_id", "receipt_no", "sold_at", "business_date", "item", clean_price("price").alias("price"), "table_no"
-    ).dropDuplicates(["line_id"])
+    line has no charges); NaN prices are null.
+
+    Copies are dropped where the lines are sorted for the join, so a task holds no
+    more than its part of that sort.
+    """
+    is_first = F.lag(F.lit(1)).over(Window.partitionBy("line_id").orderBy("line_id")).isNull()
+    copies = ledger.select(
+        "line_id", "receipt_no", "sold_at", "business_date", "item", clean_price("price").alias("price"), "table_no", is_first.alias("is_first")
+    )
+    lines = copies.where("is_first").drop("is_first")
     return lines.join(charges.select("line_id", "quantity", "discount_pct"), "line_id", "left")
 
 
