@@ -20,16 +20,18 @@ def receipt_documents(ledger: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per receipt with all its ledger rows in ``lines``, copies
     included, by time (unknown last) and line number; each with its quantity and
     discount if it has any."""
-    lines = ledger.join(charges.select("line_id", "quantity", "discount_pct"), "line_id", "left")
-    entry = F.struct(*LINE_COLUMNS, "quantity", "discount_pct").alias("line")
-    placed = F.struct(F.col("sold_at").isNull().alias("is_last"), "sold_at", "line_id", entry)
+    lines = ledger.join(charges.select("line_id", "quantity", "discount_pct"), "line_id", "left").repartition("receipt_no")
+    first = ["sold_at", "line_id"]
+    columns = [*LINE_COLUMNS, "quantity", "discount_pct"]
+    placed = F.struct(F.col("sold_at").isNull().alias("is_last"), *first, *[c for c in columns if c not in first])
     ordered = F.sort_array(F.collect_list(placed))
-    return lines.groupBy("receipt_no").agg(F.transform(ordered, lambda one: one["line"]).alias("lines"))
+    return lines.groupBy("receipt_no").agg(F.transform(ordered, lambda one: F.struct(*[one[c].alias(c) for c in columns])).alias("lines"))
 
 
 def write_receipts(receipts: DataFrame, path: str) -> None:
-    """Write the receipts as JSON, one document per line."""
-    receipts.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    """Write the receipts as JSON, one document per line, in gzip files: names of
+    fields and most values recur on every line."""
+    receipts.write.mode("overwrite").options(**JSON_OPTIONS, compression="gzip").json(path)
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
