@@ -59,13 +59,14 @@ def charged_lines_stream(
     def match(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = carried.before(spark, batch_id)
-        clock = batch.select("since").union(before.select("since")).agg(F.max("since")).first()[0]
+        block = F.floor(F.col("line_id") / BLOCK_LINES)
+        # One pass over the batch; a number stands for a million lines.
+        newest, blocks = batch.agg(F.max("since"), F.collect_set(block)).first()
+        clock = max((t for t in (newest, before.agg(F.max("since")).first()[0]) if t), default=None)
         now = F.lit(clock).cast("timestamp_ntz")
         both = before.union(batch.withColumn("since", now)).groupBy("line_id").agg(
             F.any_value("line", True).alias("line"), F.any_value("charge", True).alias("charge"), F.min("since").alias("since")
         )
-        block = F.floor(F.col("line_id") / BLOCK_LINES)
-        blocks = [r[0] for r in batch.select(block).distinct().collect()]  # one number for a million lines
         known = _finished(spark, finished, batch_id, blocks).withColumn("is_known", F.lit(True))
         over = F.coalesce(F.col("since") + F.lit(longest_wait) <= now, F.lit(False)) if longest_wait is not None else F.lit(False)
         has_line, has_charge = F.col("line").isNotNull(), F.col("charge").isNotNull()
@@ -80,7 +81,8 @@ def charged_lines_stream(
         write_batch(_charged(part("out")), output, batch_id)
         write_batch(part("unmatched").select("line_id", "charge.*"), unmatched, batch_id)
         numbers = part("out").select("line_id", block.alias("block"), F.lit(batch_id).cast("long").alias("batch"))
-        numbers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(finished)
+        # Brought together by block, so that a batch adds few files to each.
+        numbers.hint("rebalance", "block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(finished)
         carried.leave(part("waits"), batch_id)
 
     return start(rows, checkpoint, match, available_now)
